@@ -100,7 +100,7 @@ def parse_integer_cell(cell: Column | str, dtype: T.DataType) -> Column:
     """Integer value of a trimmed cell, NULL when it does not convert or fit."""
     t = _col(cell)
     digits = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
-    return F.when(t.rlike(INTEGER_CELL), F.try_cast(digits, dtype.simpleString()))
+    return F.when(t.rlike(INTEGER_CELL), digits.try_cast(dtype))
 
 
 def parse_money_cell(cell: Column | str) -> Column:
@@ -111,5 +111,5 @@ def parse_money_cell(cell: Column | str) -> Column:
     """
     t = _col(cell)
     head = F.regexp_extract(t, r"^([+-]?[0-9]+(\.[0-9]{0,3})?)", 1)
-    three = F.try_cast(head, "decimal(38,3)")
-    return F.when(t.rlike(DECIMAL_CELL), F.try_cast(three, "decimal(10,2)"))
+    three = head.try_cast("decimal(38,3)")
+    return F.when(t.rlike(DECIMAL_CELL), three.try_cast("decimal(10,2)"))

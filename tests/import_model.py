@@ -1,0 +1,88 @@
+"""A plain-Python model of the workbook import, used to check the Spark job.
+
+It walks the workbooks one by one in name order, exactly as the rules read,
+over rows read with DuckDB.
+"""
+
+from __future__ import annotations
+
+import re
+from decimal import ROUND_HALF_UP, Decimal
+
+import duckdb
+
+INT_CELL = re.compile(r"[+-]?[0-9]+(\.0*)?")
+DEC_CELL = re.compile(r"[+-]?[0-9]+(\.[0-9]*)?")
+LIMITS = {"bigint": 2**63 - 1, "int": 2**31 - 1}
+
+
+def convert(cell, kind):
+    """(value, ok) for one text cell."""
+    if cell is None or cell.strip() == "":
+        return None, True
+    t = cell.strip()
+    if kind == "price":
+        if not DEC_CELL.fullmatch(t):
+            return None, False
+        v = Decimal(t).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        return (v, True) if abs(v) < Decimal("100000000") else (None, False)
+    if not INT_CELL.fullmatch(t):
+        return None, False
+    v = int(t.split(".")[0])
+    lim = LIMITS[kind]
+    return (v, True) if -lim - 1 <= v <= lim else (None, False)
+
+
+KINDS = (("order_item_id", "bigint"), ("order_id", "bigint"), ("product_id", "bigint"), ("quantity", "int"), ("price", "price"))
+
+
+def run(root: str):
+    con = duckdb.connect()
+    rows = con.execute(
+        f"SELECT DISTINCT * FROM read_parquet('{root}/order_item_imports.parquet')"
+    ).fetchall()
+    existing = {r[0] for r in con.execute(f"SELECT order_item_id FROM read_parquet('{root}/order_items.parquet')").fetchall()}
+    orders = {r[0] for r in con.execute(f"SELECT order_id FROM read_parquet('{root}/store_orders.parquet')").fetchall()}
+    stock = dict(con.execute(f"SELECT product_id, stock FROM read_parquet('{root}/products.parquet')").fetchall())
+    books: dict[str, list] = {}
+    for r in rows:
+        books.setdefault(r[0], []).append(r)
+    loaded_ids: set = set()
+    outcome = {}
+    for wb in sorted(books, key=lambda s: s.encode("utf-8")):
+        lines = sorted(books[wb], key=lambda r: r[1])
+        ok = True
+        typed = []
+        for r in lines:
+            vals = []
+            for (name, kind), cell in zip(KINDS, r[2:]):
+                v, good = convert(cell, kind)
+                ok &= good
+                vals.append(v)
+            typed.append(vals)
+        ids = [v[0] for v in typed]
+        if ok:
+            for oid, order, pid, qty, price in typed:
+                if oid is None or qty is None or qty < 1 or (price is not None and price < 0):
+                    ok = False
+                elif oid in existing or oid in loaded_ids or ids.count(oid) > 1:
+                    ok = False
+                elif (order is not None and order not in orders) or (pid is not None and pid not in stock):
+                    ok = False
+        if ok:
+            tmp = {}
+            for oid, order, pid, qty, price in typed:
+                if pid is None:
+                    continue
+                s = tmp.get(pid, stock[pid])
+                if s is None:
+                    continue
+                if s < qty:
+                    ok = False
+                    break
+                tmp[pid] = s - qty
+            if ok:
+                stock.update(tmp)
+                loaded_ids.update(ids)
+        outcome[wb] = ("loaded" if ok else "rejected", len(lines), len(lines) if ok else 0)
+    return outcome, stock
