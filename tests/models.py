@@ -1,7 +1,7 @@
-"""A plain-Python model of the workbook import, used to check the Spark job.
+"""Plain-Python models of the order-dependent jobs, used to check them.
 
-It walks the workbooks one by one in name order, exactly as the rules read,
-over rows read with DuckDB.
+Each walks the rows one by one in the order the rules name, over rows read
+with DuckDB, exactly as the rules read.
 """
 
 from __future__ import annotations
@@ -86,3 +86,55 @@ def run(root: str):
                 loaded_ids.update(ids)
         outcome[wb] = ("loaded" if ok else "rejected", len(lines), len(lines) if ok else 0)
     return outcome, stock
+
+
+def add_requests(root: str):
+    """Walk the add requests in order; return {request_id: customer_id} accepted."""
+    con = duckdb.connect()
+    stored = con.execute(f"SELECT DISTINCT customer_id, email, phone FROM read_parquet('{root}/customers.parquet')").fetchall()
+    emails = {r[1] for r in stored if r[1] is not None}
+    phones = {r[2] for r in stored if r[2] is not None}
+    next_id = max(r[0] for r in stored)
+    adds = con.execute(
+        f"SELECT DISTINCT * FROM read_parquet('{root}/customer_requests.parquet') WHERE action = 'add' "
+        "ORDER BY requested_at, request_id"
+    ).fetchall()
+    out = {}
+    for rid, _, _, name, email, phone, city, _ in adds:
+        fields = (name, email, phone, city)
+        if any(f is None for f in fields):
+            continue
+        if len(name) > 255 or len(email) > 255 or len(phone) > 20 or len(city) > 255:
+            continue
+        if email in emails or phone in phones:
+            continue
+        emails.add(email)
+        phones.add(phone)
+        next_id += 1
+        out[rid] = next_id
+    return out
+
+
+def reservations(root: str):
+    """Walk distinct order lines per product in id order; {product: (acc, rej, left)}."""
+    con = duckdb.connect()
+    stock = dict(con.execute(f"SELECT product_id, stock FROM read_parquet('{root}/products.parquet')").fetchall())
+    lines = con.execute(
+        f"SELECT DISTINCT order_item_id, product_id, quantity FROM read_parquet('{root}/order_items.parquet') ORDER BY order_item_id"
+    ).fetchall()
+    left = dict(stock)
+    out = {p: [0, 0] for p in stock}
+    for _, pid, q in lines:
+        if pid not in stock:
+            continue
+        if q is None or q < 1:
+            out[pid][1] += 1
+            continue
+        s = left[pid]
+        if s is None or s >= q:
+            out[pid][0] += 1
+            if s is not None:
+                left[pid] = s - q
+        else:
+            out[pid][1] += 1
+    return {p: (a, r, left[p]) for p, (a, r) in out.items()}
