@@ -138,3 +138,37 @@ def reservations(root: str):
         else:
             out[pid][1] += 1
     return {p: (a, r, left[p]) for p, (a, r) in out.items()}
+
+
+def replay(root: str):
+    """Apply the whole request log one call at a time; {customer_id: fields}."""
+    con = duckdb.connect()
+    people = {r[0]: tuple(r[1:]) for r in con.execute(
+        f"SELECT DISTINCT * FROM read_parquet('{root}/customers.parquet')").fetchall()}
+    ordered = {r[0] for r in con.execute(
+        f"SELECT DISTINCT customer_id FROM read_parquet('{root}/store_orders.parquet') WHERE customer_id IS NOT NULL").fetchall()}
+    reqs = con.execute(
+        f"SELECT DISTINCT * FROM read_parquet('{root}/customer_requests.parquet') ORDER BY requested_at, request_id"
+    ).fetchall()
+    next_id = max(people)
+    limits = (255, 255, 20, 255)
+
+    def bad(fields):
+        return any(f is None or len(f) > n for f, n in zip(fields, limits))
+
+    def clash(who, fields):
+        return any(w != who and (p[1] == fields[1] or p[2] == fields[2]) for w, p in people.items())
+
+    for rid, action, cid, name, email, phone, city, _ in reqs:
+        fields = (name, email, phone, city)
+        if action == "add":
+            if not bad(fields) and not clash(None, fields):
+                next_id += 1
+                people[next_id] = fields
+        elif action == "update":
+            if cid in people and not bad(fields) and not clash(cid, fields):
+                people[cid] = fields
+        elif action == "delete":
+            if cid in people and cid not in ordered:
+                del people[cid]
+    return people
