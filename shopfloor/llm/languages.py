@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,21 +59,18 @@ def _grams(block: Block) -> tuple[np.ndarray, np.ndarray]:
 def fit_languages(labelled: DataFrame, texts_per_language: int = 2000) -> LanguageModel:
     """Learn from ``labelled (doc_id, text, lang)``.
 
-    At most ``texts_per_language`` texts of each language are read, chosen by
-    a hash of ``doc_id``; the prior counts all labelled rows.  Rows with NULL
+    About ``texts_per_language`` texts of each language are read (all, if there
+    are fewer), chosen by hash; the prior counts all labelled rows.  Rows with NULL
     text or ``lang`` are left out.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     names = sorted(totals)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        rows.select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= texts_per_language)
-        .select("doc_id", "lang")
-        .distinct()
-    )
+    if not names:
+        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0))
+    # A text takes part if its hash falls into its language's share of the hash range.
+    wanted = F.create_map(*[F.lit(x) for lang in names for x in (lang, min(1.0, texts_per_language / totals[lang]))])
+    chosen = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < wanted[F.col("lang")] * (1 << 30))
 
     def count(batches) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -91,8 +88,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 2000) -> Langua
             )
 
     grams = (
-        rows.join(chosen, ["doc_id", "lang"])
-        .select("text", "lang")
+        chosen.select("text", "lang")
         .mapInArrow(count, "lang string, bucket int, n bigint")
         .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))
@@ -105,7 +101,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 2000) -> Langua
     return LanguageModel(
         names,
         np.log(counts / counts.sum(0, keepdims=True)).astype(np.float32),
-        np.log(prior / prior.sum()) if names else prior,
+        np.log(prior / prior.sum()),
     )
 
 
