@@ -6,10 +6,12 @@ a compact result with one row for each document, page or neighbour.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import decontaminate, languages, similar
+from shopfloor.llm import decontaminate, languages, personal, similar, wordwise_bpe
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -32,3 +34,33 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, up to a fifth of its words replaced."""
     return decontaminate.benchmark_overlaps(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, positions and a digest of the personal data in every document."""
+    spans = personal.personal_spans(_table(spark, root, "documents"))
+    lists = personal.span_lists(spans, "row", "doc_id").withColumn(
+        "known", F.filter("spans", lambda s: s["kind"] != personal.LEARNED)
+    )
+    label = lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return lists.select(
+        "doc_id",
+        *[count(kind) for kind in personal.FORMS],
+        F.sha2(F.array_join(F.transform("known", label), ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", label), ",").alias("spans"),
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them.
+
+    ``vocabulary`` is a rank file; by default the multilingual one in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ranks = wordwise_bpe.read_ranks(path)
+    decoded = wordwise_bpe.decode_ids(wordwise_bpe.encode_texts(_table(spark, root, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )

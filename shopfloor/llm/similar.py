@@ -213,3 +213,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     return profile.join(roots, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "node", "doc_id").alias("component_id")
     )
+
+
+def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of linked documents, the one with the smallest ``doc_id``.
+
+    Documents without shingles or without ``doc_id`` stay, and of rows that
+    share the smallest ``doc_id`` all stay.  Columns stay as they are.
+    """
+    groups = similar_documents(docs, words, percent)
+    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
