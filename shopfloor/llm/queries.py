@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import decontaminate, languages, personal, similar, wordwise_bpe
+from shopfloor.llm import decontaminate, languages, licenses, neighbours, pages, personal, repeats, similar, tokenfiles, wordwise_bpe
+from shopfloor.session import new_output_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,3 +65,40 @@ def byte_pair_round_trip(spark: SparkSession, root: str, vocabulary: str | None
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page."""
+    found = pages.extract_pages(_table(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def license_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The licence, if any, that every document is or names in a line of its own."""
+    return licenses.license_matches(_table(spark, root, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = _table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def token_files(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Write every document's token ids to compressed files and return what the files say about each.
+
+    ``tokenizer`` is a tokenizer file; by default the byte-level one in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    folder = new_output_dir(spark, "token-files")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenfiles.write_tokens(_table(spark, root, "documents"), path, folder)
+    found = tokenfiles.read_tokens(spark, folder)
+    return found.select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that stand elsewhere too."""
+    return repeats.remove_repeats(_table(spark, root, "documents"), length=200)
