@@ -62,7 +62,7 @@ def _unpack(packed: bytes, count: int) -> np.ndarray:
     return out
 
 
-_PARTS = "block bigint, place int, value binary, doc_ids array<bigint>, sizes array<int>"
+_PARTS = "block bigint, place int, value binary"
 
 
 def _word_rows(batches) -> Iterator[pa.RecordBatch]:
@@ -80,16 +80,14 @@ def _word_rows(batches) -> Iterator[pa.RecordBatch]:
 def _text_rows(batches) -> Iterator[pa.RecordBatch]:
     for number, block in _numbered(batches):
         starts, _, places = _distinct(block)
-        sizes = np.diff(np.searchsorted(starts, block.offsets)).astype(np.int32)
+        sizes = np.diff(np.searchsorted(starts, block.offsets))
+        # One value holds the texts' number, ids, which of these are NULL, lengths in pre-tokens, and the places.
+        ids = block.rows.column("doc_id")
+        named = ids.is_valid().to_numpy(zero_copy_only=False)
+        parts = (np.array([len(sizes)]), ids.fill_null(0).to_numpy(), named.astype(np.int64), sizes)
+        value = np.concatenate(parts).astype("<i8").tobytes() + _pack(places)
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([number]),
-                pa.array([-1], pa.int32()),
-                pa.array([_pack(places)], pa.binary()),
-                pa.array([block.rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                pa.array([sizes], pa.list_(pa.int32())),
-            ],
-            ["block", "place", "value", "doc_ids", "sizes"],
+            [pa.array([number]), pa.array([-1], pa.int32()), pa.array([value], pa.binary())], ["block", "place", "value"]
         )
 
 
@@ -100,8 +98,10 @@ def _assemble(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> It
     place = table.column("place").to_numpy()
     values = table.column("value").chunk(0)
     text = int(np.argmin(place))
-    doc_ids, sizes = table.column("doc_ids")[text].as_py(), np.array(table.column("sizes")[text].as_py(), np.int64)
-    places = _unpack(values[text].as_py(), int(sizes.sum()))
+    value = values[text].as_py()
+    texts = int(np.frombuffer(value, "<i8", 1)[0])
+    doc_ids, named, sizes = np.frombuffer(value, "<i8", 3 * texts, 8).reshape(3, texts)
+    places = _unpack(value[8 + 24 * texts :], int(sizes.sum()))
     # Offsets and lengths of the words' ids in the column's buffer, in the order of their places.
     bounds = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1].astype(np.int64)
     order = np.argsort(place, kind="stable")[1:]
@@ -122,7 +122,7 @@ def _assemble(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> It
         offsets = (4 * total[ends[first : last + 1] - ends[first]]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(doc_ids[first:last], pa.int64()),
+                pa.array(doc_ids[first:last], mask=named[first:last] == 0),
                 pa.array(np.diff(offsets).astype(np.int64) // 4),
                 pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))]),
             ],
@@ -161,8 +161,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         rows.mapInArrow(_word_rows, "block bigint, place int, word binary")
         .repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(encode, "block bigint, place int, value binary")
-        .selectExpr("*", "CAST(NULL AS array<bigint>) AS doc_ids", "CAST(NULL AS array<int>) AS sizes")
+        .mapInArrow(encode, _PARTS)
     )
     texts = rows.mapInArrow(_text_rows, _PARTS)
     return words.unionAll(texts).groupBy("block").applyInArrow(_assemble, "doc_id bigint, n_tokens bigint, ids binary")
