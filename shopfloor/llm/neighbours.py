@@ -97,7 +97,7 @@ def _fit(vectors: DataFrame, k: int, success: float) -> Hashes | None:
     return Hashes(width, longest, reach, success)
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, success: float = 0.6) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, success: float = 0.8) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` rows of ``vectors`` with the largest inner product with each query.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are not read.

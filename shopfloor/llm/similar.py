@@ -121,20 +121,90 @@ def _signature_rows(words: int, percent: int):
     return run
 
 
-def _compare(words: int, percent: int):
+def _differences(words: int):
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left = (s for b in blocks([batch], "text_a") for s in shingle_sets(b, words))
-            right = (s for b in blocks([batch], "text_b") for s in shingle_sets(b, words))
-            keep = []
-            for s, t in zip(left, right):
-                shared = len(np.intersect1d(s, t, assume_unique=True))
-                keep.append(shared > 0 and 100 * shared >= percent * (len(s) + len(t) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                hubs = (s for b in blocks([part], "hub_text") for s in shingle_sets(b, words))
+                nodes = (s for b in blocks([part], "text") for s in shingle_sets(b, words))
+                sizes, found = [], []
+                for hub, node in zip(hubs, nodes):
+                    sizes.append((len(hub), len(node)))
+                    found.append(np.setxor1d(hub, node, assume_unique=True).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("hub"),
+                        part.column("node"),
+                        *[pa.array([s[k] for s in sizes], pa.int64()) for k in (0, 1)],
+                        pa.array(found, pa.list_(pa.int64())),
+                    ],
+                    ["hub", "node", "hub_size", "size", "diff"],
+                )
 
     return run
 
 
+def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space: Workspace) -> DataFrame:
+    """``(a, b)``: links that connect all nodes of each hub's neighbourhood that any links would.
+
+    ``pairs (hub, node)`` names the nodes around each hub.  Every node is kept
+    as its difference from a centre, at first the hub, then corrected by what
+    most of the neighbourhood differs in.  The distance of two nodes is at
+    most the sum of their differences, so the node closest to the centre links
+    with every node that is near enough by this sum, and stands for all pairs
+    of them.  The others link with a node only if they share some difference.
+    """
+    rows = (
+        pairs.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+        .join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text")), "hub")
+        .select("hub", "node", "hub_text", "text")
+        .mapInArrow(_differences(words), "hub bigint, node bigint, hub_size bigint, size bigint, diff array<bigint>")
+    )
+    rows = space.save(rows, "differences")
+    none = F.array().cast("array<bigint>").alias("diff")
+    rows = rows.select("hub", "node", "size", "diff").union(
+        rows.select("hub", F.col("hub").alias("node"), F.col("hub_size").alias("size"), none).distinct()
+    )
+    members = rows.groupBy("hub").agg(F.count("*").alias("n"))
+    usual = (
+        rows.select("hub", F.explode("diff").alias("item"))
+        .groupBy("hub", "item")
+        .agg(F.count("*").alias("times"))
+        .join(members, "hub")
+        .where("2 * times > n")
+        .groupBy("hub")
+        .agg(F.collect_list("item").alias("usual"))
+    )
+    usual = F.coalesce("usual", F.array().cast("array<bigint>")), usual
+    diff = F.array_sort(F.concat(F.array_except("diff", usual[0]), F.array_except(usual[0], "diff")))
+    # Two nodes link when the sum of their slacks, less what they share, is not above 0.
+    slack = (100 + percent) * F.size("diff") - (100 - percent) * F.col("size")
+    rows = rows.join(usual[1], "hub", "left").select("hub", "node", "size", diff.alias("diff")).withColumn("slack", slack)
+    rows = space.save(rows, "centred")
+    closest = rows.groupBy("hub").agg(F.min(F.struct("slack", "node")).alias("best"))
+    placed = rows.join(closest, "hub")
+    near = F.col("slack") + F.col("best.slack") <= 0
+    direct = placed.where(near & (F.col("node") != F.col("best.node"))).select(F.col("best.node").alias("a"), F.col("node").alias("b"))
+
+    # A link needs so many shared differences that some are among the first few of both nodes.
+    few = F.floor((100 - percent) * F.col("size") / percent).cast("int") + 2
+    first = F.explode(F.slice("diff", F.lit(1), few)).alias("item")
+    far = placed.where(~near)
+    shared = (
+        far.select("hub", F.col("node").alias("a"), first)
+        .join(rows.select("hub", F.col("node").alias("b"), first), ["hub", "item"])
+        .where("a <> b")
+        .select("hub", "a", "b")
+        .distinct()
+    )
+    one = rows.select("hub", F.col("node").alias("a"), F.col("diff").alias("diff_a"), F.col("slack").alias("slack_a"))
+    other = rows.select("hub", F.col("node").alias("b"), F.col("diff").alias("diff_b"), F.col("slack").alias("slack_b"))
+    common = F.size(F.array_intersect("diff_a", "diff_b"))
+    checked = shared.join(one, ["hub", "a"]).join(other, ["hub", "b"])
+    return direct.union(checked.where(F.col("slack_a") + F.col("slack_b") <= 2 * (100 + percent) * common).select("a", "b"))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each row of ``docs (doc_id, text, ...)``.
 
@@ -145,10 +215,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     several texts, and a row without ``doc_id`` gets no component.  Other
     columns are not read.
 
-    Equal sets are one node.  In a group that shares a signature, members are
-    compared with the group's first node, and only where that leaves several
-    components in a group with the next two, four, eight...; so a large group
-    of near copies costs one comparison for each member, not one for each pair.
+    Equal sets are one node.  The nodes that share a signature are compared
+    with the first of them only, and from these comparisons follows which of
+    the others link; so a large group of near copies costs one comparison for
+    each member, not one for each pair.
     """
     space = Workspace(docs.sparkSession, "similar-documents")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -168,48 +238,19 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         .select("sig", "doc_id")
     )
     nodes = profile.where("node IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "node").distinct()
-    members = (
+    pairs = (
         shared.join(nodes, "doc_id")
         .select("sig", "node")
         .repartition("sig")
-        .dropDuplicates(["sig", "node"])
-        .withColumns({"place": F.row_number().over(group.orderBy("node")), "size": F.count("*").over(group)})
-        .where("size > 1")
+        .withColumn("hub", F.min("node").over(group))
+        .where("hub <> node")
+        .select("hub", "node")
+        .distinct()
     )
-    members = space.save(members, "members")
-    texts = space.save(
-        rows.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts"
-    )
-
-    compare = _compare(words, percent)
-    open_groups = members.withColumn("root", F.col("node"))
-    roots, done = None, 0
-    while roots is None or not open_groups.isEmpty():
-        upto = 2 * done + 1
-        leaders = open_groups.where(F.col("place").between(done + 1, upto)).select(
-            "sig", F.col("node").alias("a"), F.col("place").alias("place_a"), F.col("root").alias("root_a")
-        )
-        pairs = (
-            leaders.join(open_groups, "sig")
-            .where("place > place_a AND root <> root_a")
-            .select("a", F.col("node").alias("b"))
-            .distinct()
-        )
-        links = (
-            pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(compare, "a bigint, b bigint")
-        )
-        roots = connected_components(links if roots is None else links.union(roots), space)
-        done = upto
-        # Only groups with members left to compare that are still several components stay open.
-        labelled = (
-            members.where(F.col("size") > done + 1).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        )
-        mixed = labelled.groupBy("sig").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        open_groups = space.save(labelled.join(mixed.select("sig"), "sig", "left_semi"), "open-groups")
-
+    pairs = space.save(pairs, "pairs")
+    involved = pairs.select(F.explode(F.array("hub", "node")).alias("doc_id")).distinct()
+    texts = space.save(rows.join(involved, "doc_id", "left_semi"), "texts")
+    roots = connected_components(_links(pairs, texts, words, percent, space), space)
     return profile.join(roots, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "node", "doc_id").alias("component_id")
     )
