@@ -131,13 +131,15 @@ def _differences(words: int):
                 sizes, found = [], []
                 for hub, node in zip(hubs, nodes):
                     sizes.append((len(hub), len(node)))
-                    found.append(np.setxor1d(hub, node, assume_unique=True).view(np.int64))
+                    # 31 bits of each hash; what the hub lacks is marked by the sign, and so sorts first.
+                    new, lost = (np.setdiff1d(x, y, assume_unique=True) for x, y in ((node, hub), (hub, node)))
+                    found.append(np.concatenate(((new >> np.uint64(33)).astype(np.int32) | np.int32(-(2**31)), (lost >> np.uint64(33)).astype(np.int32))))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("hub"),
                         part.column("node"),
                         *[pa.array([s[k] for s in sizes], pa.int64()) for k in (0, 1)],
-                        pa.array(found, pa.list_(pa.int64())),
+                        pa.array(found, pa.list_(pa.int32())),
                     ],
                     ["hub", "node", "hub_size", "size", "diff"],
                 )
@@ -153,16 +155,20 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space:
     most of the neighbourhood differs in.  The distance of two nodes is at
     most the sum of their differences, so the node closest to the centre links
     with every node that is near enough by this sum, and stands for all pairs
-    of them.  The others link with a node only if they share some difference.
+    of them.  The others link with a node only if they share differences.
+
+    Differences are kept as 31-bit hashes.  Two of a pair's few hundred agree
+    by chance in about one pair of 50,000, which changes the outcome only if
+    the pair lies exactly at the threshold.
     """
     rows = (
         pairs.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
         .join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text")), "hub")
         .select("hub", "node", "hub_text", "text")
-        .mapInArrow(_differences(words), "hub bigint, node bigint, hub_size bigint, size bigint, diff array<bigint>")
+        .mapInArrow(_differences(words), "hub bigint, node bigint, hub_size bigint, size bigint, diff array<int>")
     )
     rows = space.save(rows, "differences")
-    none = F.array().cast("array<bigint>").alias("diff")
+    none = F.array().cast("array<int>").alias("diff")
     rows = rows.select("hub", "node", "size", "diff").union(
         rows.select("hub", F.col("hub").alias("node"), F.col("hub_size").alias("size"), none).distinct()
     )
@@ -176,24 +182,25 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space:
         .groupBy("hub")
         .agg(F.collect_list("item").alias("usual"))
     )
-    usual = F.coalesce("usual", F.array().cast("array<bigint>")), usual
+    usual = F.coalesce("usual", F.array().cast("array<int>")), usual
     diff = F.array_sort(F.concat(F.array_except("diff", usual[0]), F.array_except(usual[0], "diff")))
     # Two nodes link when the sum of their slacks, less what they share, is not above 0.
     slack = (100 + percent) * F.size("diff") - (100 - percent) * F.col("size")
     rows = rows.join(usual[1], "hub", "left").select("hub", "node", "size", diff.alias("diff")).withColumn("slack", slack)
-    rows = space.save(rows, "centred")
     closest = rows.groupBy("hub").agg(F.min(F.struct("slack", "node")).alias("best"))
     placed = rows.join(closest, "hub")
     near = F.col("slack") + F.col("best.slack") <= 0
     direct = placed.where(near & (F.col("node") != F.col("best.node"))).select(F.col("best.node").alias("a"), F.col("node").alias("b"))
 
-    # A link needs so many shared differences that some are among the first few of both nodes.
-    few = F.floor((100 - percent) * F.col("size") / percent).cast("int") + 2
-    first = F.explode(F.slice("diff", F.lit(1), few)).alias("item")
+    # A link needs so many shared differences that some are among the first few of both nodes.  The first ones
+    # are shingles that the hub lacks, which unrelated edits do not share.
+    fewest = F.floor((F.col("slack") - F.abs("best.slack")) / (2 * (100 + percent)))
+    few = F.least(F.floor((100 - percent) * F.col("size") / percent) + 2, F.size("diff") - F.greatest(fewest, F.lit(0)) + 1)
+    first = F.explode(F.slice("diff", F.lit(1), few.cast("int"))).alias("item")
     far = placed.where(~near)
     shared = (
         far.select("hub", F.col("node").alias("a"), first)
-        .join(rows.select("hub", F.col("node").alias("b"), first), ["hub", "item"])
+        .join(placed.select("hub", F.col("node").alias("b"), first), ["hub", "item"])
         .where("a <> b")
         .select("hub", "a", "b")
         .distinct()
