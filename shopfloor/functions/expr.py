@@ -86,8 +86,8 @@ def indent_label(text: Column | str, level: Column | str) -> Column:
 # Patterns for spreadsheet cells read as text: an integer may carry a trailing
 # point and zeros ("3.0"); a price may carry any fraction.  Exponents, commas
 # and words match neither.
-INTEGER_CELL = r"^[+-]?[0-9]+(\.0*)?$"
-DECIMAL_CELL = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+INTEGER_CELL = r"^[+-]?[0-9]+(\.0*)?\z"
+DECIMAL_CELL = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
 def clean_cell(cell: Column | str) -> Column:

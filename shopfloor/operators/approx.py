@@ -1,7 +1,7 @@
 """Approximate aggregates: distinct counts, quantiles and heavy hitters.
 
 All are single-pass Spark aggregates with map-side partial states
-(HyperLogLog++ registers, quantile summaries, partial sums), so a store or
+(HyperLogLog registers, quantile summaries, partial sums), so a store or
 product holding a third of the rows is combined inside each task before the
 shuffle.
 """
@@ -11,44 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: 0.5%, so the 2% bound is four
-# deviations and the 5% bound ten.
-DISTINCT_RSD = 0.005
-# Below this estimate a register collision can move a small count by more
-# than 5% (13 for 14), so small groups are counted exactly instead.
-EXACT_BELOW = 20000
+# Registers of the distinct-count sketch, as a power of two.
+DISTINCT_REGISTERS = 16
 # Quantile summary accuracy: rank error at most 1 / 10000 of the group size.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_customers_by_store_month(orders: DataFrame) -> DataFrame:
-    """Distinct customers per store and month.
+    """Distinct customers per store and month, from one sketch for each group.
 
-    One HyperLogLog pass over every group (a fixed-size register array per
-    group and task); groups whose estimate is small are then counted exactly
-    by a second, two-stage distinct count restricted to those groups, whose
-    shuffle is bounded by ``EXACT_BELOW`` pairs per group.
+    The sketch keeps small groups as a plain set of hashes, so their counts
+    are exact but for hash collisions; its size is bounded for every group.
     """
-    keyed = orders.where(F.col("store_id").isNotNull()).select(
-        "store_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"), "customer_id"
-    )
-    groups = ["store_id", "year", "month"]
-    est = keyed.groupBy(*groups).agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(*groups)
-    exact = (
-        keyed.join(small, groups, "left_semi")
-        .where(F.col("customer_id").isNotNull())
-        .select(*groups, "customer_id")
-        .distinct()
-        .groupBy(*groups)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, groups, "left").select(
-        *groups,
-        F.when(F.col("_est") < EXACT_BELOW, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_est"))
-        .cast("double")
-        .alias("approx_customers"),
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_REGISTERS))
+    return (
+        orders.where(F.col("store_id").isNotNull())
+        .groupBy("store_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("approx_customers"))
     )
 
 

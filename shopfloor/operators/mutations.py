@@ -94,22 +94,23 @@ def apply_shipments(products: DataFrame, shipments: DataFrame) -> DataFrame:
     or beyond int; ``checked_stock_update`` turns a flag into a failure.
     """
     j = products.join(shipped_quantities(shipments), "product_id", "left")
-    new = F.when(F.col("_shipped").isNotNull(), F.col("stock").cast("bigint") + F.col("_shipped")).otherwise(
-        F.col("stock").cast("bigint")
-    )
+    new = F.when(F.col("_shipped").isNotNull(), F.col("stock").cast("bigint") + F.col("_shipped"))
     return j.withColumn("_new_stock", new).drop("_shipped")
 
 
 def checked_stock_update(flagged: DataFrame, columns: list[str]) -> DataFrame:
     """Fail unless every ``_new_stock`` lies in 0..int max; else replace ``stock``.
 
+    Products that the update does not touch have a NULL ``_new_stock``; they
+    are not checked and keep their stock.
+
     The check is one aggregate over the flagged rows; the write that follows
     recomputes the cheap projection.
     """
     bad = flagged.where((F.col("_new_stock") < 0) | (F.col("_new_stock") > 2**31 - 1)).limit(1).count()
     if bad:
         raise RuleViolation("a stock update would leave stock below 0 or beyond int")
-    return flagged.withColumn("stock", F.col("_new_stock").cast("int")).select(*columns)
+    return flagged.withColumn("stock", F.coalesce(F.col("_new_stock").cast("int"), F.col("stock"))).select(*columns)
 
 
 def cascade_delete(db: dict[str, DataFrame], table: str, keys: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:

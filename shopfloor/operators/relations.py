@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 from shopfloor.functions.expr import month_start, years_before
 
 
-def distinct_rows(df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
+def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeated rows once.
 
-    With ``cluster_by`` the rows are hash-partitioned on those columns first;
-    as they are a subset of the row, that one shuffle serves the
-    de-duplication and any later join or aggregate on the same columns.
+    Rows are spread by all their columns, so a key that many rows share does
+    not gather them in one task.
     """
-    if cluster_by:
-        df = df.repartition(*cluster_by)
     return df.dropDuplicates()
 
 

@@ -96,7 +96,7 @@ def customers_without_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_line_stock_lookup(spark: SparkSession, root: str) -> DataFrame:
-    lines = rel.distinct_rows(_t(spark, root, "order_items"), ["product_id"])
+    lines = rel.distinct_rows(_t(spark, root, "order_items"))
     return rel.stock_lookup(lines, _t(spark, root, "products")).select(
         "order_item_id", "product_id", "quantity", "stock"
     )
@@ -128,7 +128,7 @@ def customer_order_history(spark: SparkSession, root: str, customer_id: int = 1)
 
 
 def payment_order_exists(spark: SparkSession, root: str) -> DataFrame:
-    payments = rel.distinct_rows(_t(spark, root, "payments"), ["order_id"]).select("payment_id", "order_id")
+    payments = rel.distinct_rows(_t(spark, root, "payments")).select("payment_id", "order_id")
     return rel.keys_exist(payments, _t(spark, root, "store_orders"), "order_id", "order_exists").select(
         "payment_id", "order_id", "order_exists"
     )

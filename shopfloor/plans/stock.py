@@ -12,7 +12,7 @@ from shopfloor.sources.tables import read_table, write_table
 
 
 def stock_shortfall_lines(spark: SparkSession, root: str) -> DataFrame:
-    lines = distinct_rows(read_table(spark, root, "order_items"), ["product_id"])
+    lines = distinct_rows(read_table(spark, root, "order_items"))
     return inv.stock_shortfall(lines, read_table(spark, root, "products"))
 
 
