@@ -155,7 +155,9 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space:
     most of the neighbourhood differs in.  The distance of two nodes is at
     most the sum of their differences, so the node closest to the centre links
     with every node that is near enough by this sum, and stands for all pairs
-    of them.  The others link with a node only if they share differences.
+    of them.  The others link with a node only if they share differences, which
+    are looked up; nodes that merely lack the same shingles of the centre are
+    no nearer to each other than to it, unless one of them is shorter.
 
     Differences are kept as 31-bit hashes.  Two of a pair's few hundred agree
     by chance in about one pair of 50,000, which changes the outcome only if
@@ -183,28 +185,50 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space:
         .agg(F.collect_list("item").alias("usual"))
     )
     usual = F.coalesce("usual", F.array().cast("array<int>")), usual
-    diff = F.array_sort(F.concat(F.array_except("diff", usual[0]), F.array_except(usual[0], "diff")))
+    # Against the centre, what a node has and the centre lacks keeps the sign, and what it lacks has none.
+    turned = F.transform(F.array_except(usual[0], "diff"), lambda x: x.bitwiseXOR(F.lit(-(2**31))))
+    diff = F.array_sort(F.concat(F.array_except("diff", usual[0]), turned))
     # Two nodes link when the sum of their slacks, less what they share, is not above 0.
     slack = (100 + percent) * F.size("diff") - (100 - percent) * F.col("size")
     rows = rows.join(usual[1], "hub", "left").select("hub", "node", "size", diff.alias("diff")).withColumn("slack", slack)
+    rows = space.save(rows, "centred-differences")
     closest = rows.groupBy("hub").agg(F.min(F.struct("slack", "node")).alias("best"))
-    placed = rows.join(closest, "hub")
+    added = F.size(F.filter("diff", lambda x: x < 0))
+    # Two nodes that share nothing but shingles of the centre have at most as many in common as either has of those,
+    # so each leaves room for a partner up to a certain size only.
+    room = F.floor((100 + percent) * (F.col("size") - F.col("added")) / percent) - F.col("size")
     near = F.col("slack") + F.col("best.slack") <= 0
-    direct = placed.where(near & (F.col("node") != F.col("best.node"))).select(F.col("best.node").alias("a"), F.col("node").alias("b"))
+    placed = rows.join(closest, "hub").withColumn("added", added).withColumns({"room": room, "near": near})
+    direct = placed.where(F.col("near") & (F.col("node") != F.col("best.node"))).select(
+        F.col("best.node").alias("a"), F.col("node").alias("b")
+    )
 
-    # A link needs so many shared differences that some are among the first few of both nodes.  The first ones
-    # are shingles that the hub lacks, which unrelated edits do not share.
-    fewest = F.floor((F.col("slack") - F.abs("best.slack")) / (2 * (100 + percent)))
-    few = F.least(F.floor((100 - percent) * F.col("size") / percent) + 2, F.size("diff") - F.greatest(fewest, F.lit(0)) + 1)
+    # A link of a far node needs shared differences.  If some are shingles that the centre lacks, one of them is among
+    # the first few of both nodes: a node can have only so many shingles that its partner has not.
+    few = F.least(F.floor((100 - percent) * F.col("size") / percent) + 2, F.col("added"))
     first = F.explode(F.slice("diff", F.lit(1), few.cast("int"))).alias("item")
-    far = placed.where(~near)
-    shared = (
-        far.select("hub", F.col("node").alias("a"), first)
+    by_added = (
+        placed.where(~F.col("near"))
+        .select("hub", F.col("node").alias("a"), first)
         .join(placed.select("hub", F.col("node").alias("b"), first), ["hub", "item"])
         .where("a <> b")
         .select("hub", "a", "b")
-        .distinct()
     )
+    # If all are shingles that both lack, the partner has to fit the room, which copies of full size do not.
+    limits = placed.groupBy("hub").agg(F.min("size").alias("smallest"), F.max(F.when(~F.col("near"), F.col("room"))).alias("roomiest"))
+    fewest = F.greatest(F.lit(1), F.ceil((F.col("slack") + F.col("best.slack")) / (2 * (100 + percent))))
+    lacking = F.greatest(F.lit(0), F.size("diff") - F.col("added") - fewest + 1)
+    first = F.explode(F.slice("diff", F.col("added") + 1, lacking.cast("int"))).alias("item")
+    fitting = placed.join(limits, "hub")
+    one = fitting.where("NOT near AND room >= smallest").select(
+        "hub", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("room").alias("room_a"), first
+    )
+    other = fitting.where("size <= roomiest").select(
+        "hub", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("room").alias("room_b"), first
+    )
+    fits = (F.col("size_a") <= F.col("room_b")) & (F.col("size_b") <= F.col("room_a")) & (F.col("a") != F.col("b"))
+    by_lacking = one.join(other, ["hub", "item"]).where(fits).select("hub", "a", "b")
+    shared = by_added.union(by_lacking).distinct()
     one = rows.select("hub", F.col("node").alias("a"), F.col("diff").alias("diff_a"), F.col("slack").alias("slack_a"))
     other = rows.select("hub", F.col("node").alias("b"), F.col("diff").alias("diff_b"), F.col("slack").alias("slack_b"))
     common = F.size(F.array_intersect("diff_a", "diff_b"))

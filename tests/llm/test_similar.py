@@ -1,6 +1,7 @@
 """The similarity join against a comparison of all pairs."""
 
 import itertools
+import random
 import re
 
 import pytest
@@ -47,3 +48,20 @@ def test_one_document_of_each_group_stays(docs, texts):
 
 def test_empty_table(docs):
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_shortened_copies_and_popular_edits(spark):
+    """Copies that lack words, share edits of each other or both, made up around one text."""
+    rng = random.Random(5)
+    base = [f"word{k}" for k in range(110)]
+    rows = []
+    for i in range(160):
+        words = list(base)
+        for k in rng.sample(range(0, 110, 9), rng.randint(0, 5)):
+            words[k] = f"edit{k}x{rng.randint(0, 2)}"  # few choices, so that edits recur
+        cut = rng.choice([0, 0, 3, 8, 15, 25])
+        start = rng.choice([0, len(words) - cut])
+        del words[start : start + cut]
+        rows.append((i, " ".join(words)))
+    found = similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), 4, 85).collect()
+    assert {i: (n, c) for i, n, c in found} == all_pairs(rows, 4, 85)
