@@ -206,12 +206,22 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space:
     # A link of a far node needs shared differences.  If some are shingles that the centre lacks, one of them is among
     # the first few of both nodes: a node can have only so many shingles that its partner has not.
     few = F.least(F.floor((100 - percent) * F.col("size") / percent) + 2, F.col("added"))
-    first = F.explode(F.slice("diff", F.lit(1), few.cast("int"))).alias("item")
+    # From the first they share, at most as many more can follow as either has left, which must suffice for a link.
+    first = F.posexplode(F.slice("diff", F.lit(1), few.cast("int"))).alias("place", "item")
+    side = lambda df, name: df.select("hub", F.col("node").alias(name), "size", "added", first).select(
+        "hub",
+        name,
+        "item",
+        F.col("size").alias(f"size_{name}"),
+        (F.col("size") - F.col("added")).alias(f"kept_{name}"),
+        (F.col("added") - F.col("place")).alias(f"left_{name}"),
+    )
+    most = F.least("kept_a", "kept_b") + F.least("left_a", "left_b")
+    enough = (100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))
     by_added = (
-        placed.where(~F.col("near"))
-        .select("hub", F.col("node").alias("a"), first)
-        .join(placed.select("hub", F.col("node").alias("b"), first), ["hub", "item"])
-        .where("a <> b")
+        side(placed.where(~F.col("near")), "a")
+        .join(side(placed, "b"), ["hub", "item"])
+        .where((F.col("a") != F.col("b")) & enough)
         .select("hub", "a", "b")
     )
     # If all are shingles that both lack, the partner has to fit the room, which copies of full size do not.
