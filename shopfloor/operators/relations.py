@@ -108,7 +108,14 @@ def join_right(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def join_full(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return _customer_order_join(customers, orders, "full")
+    """Every customer and every order, joined where they match.
+
+    Orders without a customer match nobody and are added without a join, which
+    would send them all to one task.
+    """
+    guest = F.col("customer_id").isNull()
+    matched = _customer_order_join(customers, orders.where(~guest), "full")
+    return matched.unionByName(_customer_order_join(customers.where(F.lit(False)), orders.where(guest), "right"))
 
 
 def employee_managers(employees: DataFrame) -> DataFrame:
