@@ -29,7 +29,7 @@ LEARNED = "id"
 
 # A run of identifier characters with a digit in it.
 _CANDIDATE = rf"(?<![{_LOCAL}@])(?=[A-Za-z._%+@-]*+[0-9])[{_LOCAL}@]++"
-_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 ROUNDS = 3
 # An identifier is reported when its patterns score this high on average.

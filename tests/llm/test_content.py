@@ -50,6 +50,7 @@ PERSONAL = [
     (5, "é 4539148803436467 x@x.yé %%@a.b"),
     (5, "é 4539148803436467 x@x.yé %%@a.b"),
     (6, "12 " * 20000),
+    (7, "10.0.0.1 0.0.0.0 000.1.2.3 192.168.0.256"),
 ]
 
 
@@ -76,6 +77,7 @@ def test_personal_data_of_fixed_forms(spark, monkeypatch):
     assert got == sorted((i, hashlib.sha256(",".join(fixed_forms(t or "")).encode()).hexdigest()) for i, t in PERSONAL)
     masked = {r.doc_id: r.text for r in personal.mask_personal_data(table).collect()}
     assert masked[2] is None and masked[5] == "é [card] [email]é [email]"
+    assert masked[7] == "[ip] [ip] [ip] 192.168.0.256"
 
 
 def test_identifiers_are_learned_from_context(spark):
