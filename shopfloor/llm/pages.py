@@ -2,9 +2,10 @@
 
 Content elements hold much text for few tags and few links; menus, adverts and
 footers do not.  Every element gets a density of characters per tag, adjusted
-for links; the element whose children's densities sum highest is the centre of
-the content, and what is as dense as the path from there to the body belongs
-to it.
+for links; the element whose blocks' densities sum highest is the centre of
+the content.  The least dense element between it and the body sets a
+threshold: outside the centre only what is as dense belongs to the content,
+and inside it groups of links that are less dense do not.
 """
 
 from __future__ import annotations
@@ -29,18 +30,21 @@ ASIDE_WORDS = frozenset(
     "sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT = frozenset(("article", "main"))
+# Elements that may hold a menu or a list of links amid the text.
+GROUPS = frozenset("div dl ol section table ul".split())
 # An opening tag of the first kind ends an open element of the second.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "content", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "sum", "peak")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool = False):
         self.tag, self.parent, self.content, self.skipped = tag, parent, [], skipped
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
+        self.peak = self  # the element with the highest sum from here down
 
 
 class Tree(HTMLParser):
@@ -112,15 +116,23 @@ def _measure(tree: Tree) -> None:
             p.link_tags += e.link_tags
     body = tree.root
     link_share = body.link_chars / max(1, body.chars)
-    for e in tree.elements:
-        if e.skipped or not e.chars:
+
+    def density(chars: int, tags: int, link_chars: int, link_tags: int) -> float:
+        if chars <= 0:
+            return 0.0
+        tags, linked, plain = max(1, tags), max(1, link_chars), max(1, chars - link_chars)
+        base = math.log(chars * linked / plain + link_share * chars + math.e)
+        return chars / tags * math.log(chars / linked * tags / max(1, link_tags) + 1) / base
+
+    for e in reversed(tree.elements):
+        if e.skipped or not e.chars or e.tag in INLINE:
             continue
-        tags, linked = max(1, e.tags), max(1, e.link_chars)
-        plain = max(1, e.chars - e.link_chars)
-        base = math.log(e.chars * linked / plain + link_share * e.chars + math.e)
-        e.density = e.chars / tags * math.log(e.chars / linked * tags / max(1, e.link_tags) + 1) / base
-        if e.parent is not None:
-            e.parent.sum += e.density
+        e.density = density(e.chars, e.tags, e.link_chars, e.link_tags)
+        # Text that stands in no block of its own counts like one more block.
+        blocks = [c for c in e.content if not isinstance(c, str) and c.density]
+        rest = [getattr(e, name) - sum(getattr(c, name) for c in blocks) for name in ("chars", "tags", "link_chars", "link_tags")]
+        e.sum = sum(c.density for c in blocks) + density(*rest)
+        e.peak = max([e, *[c.peak for c in blocks]], key=lambda c: c.sum)
 
 
 def main_text(html: str | None) -> str:
@@ -129,26 +141,31 @@ def main_text(html: str | None) -> str:
         return ""
     tree = Tree(html)
     _measure(tree)
-    best = max((e for e in tree.elements if not e.skipped), key=lambda e: e.sum)
-    # The least dense element between the centre and the body sets the threshold.
-    path, at = [], best
+    centre = tree.root.peak
+    path, at = [], centre
     while at is not None:
         path.append(at)
         at = at.parent
     threshold = min(e.density for e in path)
-    # A marked-up article is taken whole; otherwise everything on the path that is dense enough.
-    top = next((e for e in path if e.tag in CONTENT), None) or next((e for e in reversed(path) if e.density >= threshold), best)
+    article = next((e for e in path if e.tag in CONTENT), None)  # taken whole
     out: list[str] = []
-    pending: list = [top]
+    pending: list = [(article or tree.root, article is not None)]
+    kept = {centre}
     while pending:
-        e = pending.pop()
+        e, inside = pending.pop()
         if isinstance(e, str):
-            out.append(e)
-        elif not e.skipped:
-            edge = "" if e.tag in INLINE else " "
-            pending.append(edge)
-            pending.extend(reversed(e.content))
-            pending.append(edge)
+            if inside:
+                out.append(e)
+            continue
+        if e.skipped or (article is None and e.tag in GROUPS and e.density < threshold and 2 * e.link_chars > e.chars):
+            continue
+        if e.density >= threshold:
+            kept.add(e.peak)
+        inside = inside or e in kept
+        edge = "" if e.tag in INLINE else " "
+        pending.append((edge, True))
+        pending.extend((c, inside) for c in reversed(e.content))
+        pending.append((edge, True))
     return " ".join("".join(out).split())
 
 

@@ -98,6 +98,21 @@ def test_main_text_of_pages():
     assert pages.main_text("plain  words") == "plain words"
 
 
+def test_main_text_without_telling_names():
+    # Made-up pages whose menus and adverts only their links give away.
+    menu = "<ul>" + "".join(f"<li><a href=x>Topic {i}</a></li>" for i in range(9)) + "</ul>"
+    advert = "<div><a href=x>Cheap shoes, today only</a></div>"
+    told = [f"In part {i} the story goes on with a sentence that is long enough to be read as text." for i in range(6)]
+    text = "<h1>Story</h1>" + "".join(f"<p>{t}</p>" for t in told[:3]) + "<p>Short <a href=x>one</a>.</p>" + "".join(f"<p>{t}</p>" for t in told[3:])
+    wanted = " ".join(["Story", *told[:3], "Short one.", *told[3:]])
+    assert pages.main_text(f"<body><div>{menu}</div><div>{text}</div>{advert}<div>{menu}</div></body>") == wanted
+    assert pages.main_text(f"<body>{menu}{text}{advert}{menu}</body>") == wanted
+    lines = "<br>".join(told)
+    assert pages.main_text(f"<div>{menu}</div><div>{lines}</div>{advert}") == " ".join(told)
+    halves = f"<div><p>{told[0]}</p><p>{told[1]}</p></div>{advert}<div><p>{told[2]}</p><p>{told[3]}</p></div>"
+    assert pages.main_text(f"{menu}<div>{halves}</div>") == " ".join(told[:4])
+
+
 def test_licences_match_as_entire_texts(spark):
     mit = dict(licenses.KNOWN_LICENSES[:1])["MIT"]
     rows = [
