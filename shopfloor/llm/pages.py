@@ -29,6 +29,8 @@ ASIDE_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice popup promo promotion related reply respond share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+# Names such as "has-sidebar" and "no-comments" tell of another element.
+ELSEWHERE = re.compile(r"\b(?:has|no|with|without)[-_]+[a-z]+")
 CONTENT = frozenset(("article", "main"))
 # Elements that may hold a menu or a list of links amid the text.
 GROUPS = frozenset("div dl ol section table ul".split())
@@ -38,10 +40,10 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset foo
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "sum", "peak")
+    __slots__ = ("tag", "parent", "content", "skipped", "named", "chars", "tags", "link_chars", "link_tags", "density", "sum", "peak")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool = False):
-        self.tag, self.parent, self.content, self.skipped = tag, parent, [], skipped
+    def __init__(self, tag: str, parent: Element | None, skipped: bool = False, named: bool = False):
+        self.tag, self.parent, self.content, self.skipped, self.named = tag, parent, [], skipped, named
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
         self.peak = self  # the element with the highest sum from here down
@@ -74,13 +76,14 @@ class Tree(HTMLParser):
         if tag in ENDED_BY:
             self._close(ENDED_BY[tag], frozenset(("ul", "ol", "dl", "table", "select")))
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        skipped = tag in ASIDE or (tag not in CONTENT and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)))
+        named = tag not in CONTENT and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", ELSEWHERE.sub(" ", names)))
+        skipped = tag in ASIDE
         if tag == "header":
             at = self.open
             while at is not None and at.tag not in CONTENT:
                 at = at.parent
             skipped = skipped or at is None  # an article's own header holds its title
-        element = Element(tag, self.open, skipped)
+        element = Element(tag, self.open, skipped, named)
         self.open.content.append(element)
         self.elements.append(element)
         if tag not in VOID:
@@ -100,6 +103,32 @@ class Tree(HTMLParser):
         self.open.content.append(data)
 
 
+def _set_aside(tree: Tree) -> None:
+    """Skips elements by their names, and all that lies in a skipped element.
+
+    Sometimes a name of the whole content holds such a word.  Then hardly any
+    unlinked text stands outside the named elements, and the one with most of
+    it is kept.
+    """
+    texts: dict[Element | None, int] = {None: 0}
+    within: dict[Element, tuple[Element | None, bool]] = {}  # the innermost named element, and whether a link is around
+    for e in tree.elements:  # parents come before their children
+        e.skipped = e.skipped or (e.parent is not None and e.parent.skipped)
+        if e.skipped:
+            continue
+        name, linked = within[e.parent] if e.parent is not None else (None, False)
+        within[e] = name, linked = e if e.named else name, linked or e.tag == "a"
+        if not linked:
+            texts[name] = texts.get(name, 0) + sum(len(c) - c.count(" ") for c in e.content if isinstance(c, str))
+    most = max(texts, key=texts.get)
+    if most is not None and texts[None] * 10 < texts[most]:
+        while most is not None:
+            most.named = False
+            most = most.parent
+    for e in tree.elements:
+        e.skipped = e.skipped or e.named or (e.parent is not None and e.parent.skipped)
+
+
 def _measure(tree: Tree) -> None:
     """Characters, tags and links below every element, then its density; skipped parts count nothing."""
     for e in reversed(tree.elements):  # children come after their parents
@@ -140,6 +169,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     tree = Tree(html)
+    _set_aside(tree)
     _measure(tree)
     centre = tree.root.peak
     path, at = [], centre

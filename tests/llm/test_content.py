@@ -113,6 +113,18 @@ def test_main_text_without_telling_names():
     assert pages.main_text(f"{menu}<div>{halves}</div>") == " ".join(told[:4])
 
 
+def test_main_text_despite_misleading_names():
+    # Made-up pages.
+    told = " ".join(f"Sentence {i} of the article is as long as sentences are." for i in range(8))
+    story = "".join(f"<p>{told}</p>" for _ in range(2))
+    comments = "<div id=comments>" + f"<article>{told} I do not agree with it at all, and here is why. {told} {told}</article>" * 2 + "</div>"
+    wanted = f"{told} {told}"
+    assert pages.main_text(f"<div class='content has-sidebar'>{story}</div>{comments}") == wanted
+    assert pages.main_text(f"<div id=page class='no-comments'>{story}</div>") == wanted
+    assert pages.main_text(f"<p>Site</p><div class='social page'>{story}<div class=related><p>More</p></div></div>") == wanted
+    assert pages.main_text(f"<article><div>{story}</div></article>{comments}") == wanted
+
+
 def test_licences_match_as_entire_texts(spark):
     mit = dict(licenses.KNOWN_LICENSES[:1])["MIT"]
     rows = [
