@@ -1,7 +1,9 @@
 """Languages, benchmark leaks, personal data, pages, licences and neighbours on made-up rows."""
 
 import hashlib
+import pathlib
 import re
+import textwrap
 
 import numpy as np
 
@@ -139,6 +141,21 @@ def test_licences_match_as_entire_texts(spark):
     assert len(found) == 5
 
 
+def test_long_licences_and_headers_of_several_lines_match(spark):
+    stored = pathlib.Path(licenses.__file__).parent / "license_texts"
+    names = sorted(f.name for f in stored.iterdir() if (f / "text.txt").exists())
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC-BY-SA-4.0"} <= set(names)
+    # Every text as a comment in capitals, and source files made up around the standard headers.
+    rows = [(n, "Copyright 2021 Somebody\n" + textwrap.indent((stored / n / "text.txt").read_text().upper(), "// ")) for n in names]
+    headers = sorted(f.name for f in stored.iterdir() if (f / "header.txt").exists())
+    for n in headers:
+        lines = textwrap.wrap((stored / n / "header.txt").read_text(), 50)
+        rows.append((f"{n} header", "\n".join(["#!/bin/sh", "# Copyright (C) 2021 Somebody", "#", *[f"# {line}" for line in lines], "", "echo done"])))
+    found = {r.doc_id: r for r in licenses.license_matches(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert {n: found[n].license_id for n in names} == {n: n for n in names}
+    assert {n: found[f"{n} header"].notices for n in headers} == {n: [n] for n in headers}
+
+
 def test_neighbours_reach_the_wanted_recall(spark):
     rng = np.random.default_rng(3)
     x = rng.standard_normal((3000, 24)) * rng.uniform(0.5, 2, (3000, 1))
