@@ -4,7 +4,9 @@ Suffix arrays find the repeats, but one array cannot hold a corpus.  Texts are
 therefore cut so that equal strings meet: every string of the wanted length is
 filed under the smallest hash among its substrings, equal strings share that
 hash, and only stretches whose hash occurs twice can hold a repeat.  Those
-stretches are dealt out by hash, and each shard sorts its suffixes.
+stretches are dealt out by hash, and each shard sorts its suffixes.  A hash
+with more stretches than a shard holds, as of a footer on every page, is not
+gathered: the digests of its strings are counted instead.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.stored import Workspace
@@ -130,6 +132,23 @@ def _search(length: int):
     return run
 
 
+def _strings(length: int):
+    """The digest of every string of the wanted length in the parts of texts."""
+
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, begin, part in zip(*(batch.column(c).to_pylist() for c in ("text_key", "begin", "part"))):
+                for start in range(0, len(part) - length + 1, 50_000):
+                    places = range(start, min(start + 50_000, len(part) - length + 1))
+                    digests = [hashlib.blake2b(part[i : i + length], digest_size=16).digest() for i in places]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([key] * len(places), pa.int64()), pa.array([begin + i for i in places], pa.int32()), pa.array(digests, pa.binary())],
+                        ["text_key", "begin", "digest"],
+                    )
+
+    return run
+
+
 def _remove(batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         removed, spans, digests = [], [], []
@@ -164,12 +183,24 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     twice = stretches.groupBy("hash").agg(F.min(place).alias("one"), F.max(place).alias("other"), F.max("inside").alias("within"))
     twice = twice.where("one <> other OR within").select("hash")
     candidates = space.save(stretches.join(twice, "hash").select("text_key", "hash", "begin", "last").distinct(), "candidates")
-    size = candidates.agg(F.sum(F.col("last") - F.col("begin") + length)).first()[0] or 0
-    shard = F.pmod("hash", F.lit(1 + size // SHARD_BYTES)).cast("int")
-    parts = candidates.groupBy("text_key").agg(F.collect_list(F.struct(shard.alias("shard"), "begin", "last")).alias("parts"))
+    n_bytes = F.sum(F.col("last") - F.col("begin") + length)
+    common = space.save(candidates.groupBy("hash").agg(n_bytes.alias("size")).where(F.col("size") > SHARD_BYTES).select("hash"), "common")
     texts = long.groupBy("text_key").agg(F.first("text").alias("text"))
-    pieces = texts.join(parts, "text_key").mapInArrow(_cut(length), "shard int, text_key bigint, begin int, part binary")
-    return space.save(pieces.groupBy("shard").applyInArrow(_search(length), "text_key bigint, begin int, end int"), "spans")
+
+    def pieces(chosen: DataFrame, shard: Column) -> DataFrame:
+        parts = chosen.groupBy("text_key").agg(F.collect_list(F.struct(shard.cast("int").alias("shard"), "begin", "last")).alias("parts"))
+        return texts.join(parts, "text_key").mapInArrow(_cut(length), "shard int, text_key bigint, begin int, part binary")
+
+    rare = candidates.join(F.broadcast(common), "hash", "left_anti")
+    size = rare.agg(n_bytes).first()[0] or 0
+    shards = pieces(rare, F.pmod("hash", F.lit(1 + size // SHARD_BYTES))).groupBy("shard")
+    spans = shards.applyInArrow(_search(length), "text_key bigint, begin int, end int")
+    if not common.isEmpty():
+        often = pieces(candidates.join(F.broadcast(common), "hash", "left_semi"), F.lit(0))
+        strings = often.mapInArrow(_strings(length), "text_key bigint, begin int, digest binary")
+        again = space.save(strings.groupBy("digest").count().where("count > 1").select("digest"), "again")
+        spans = spans.unionAll(strings.join(again, "digest").select("text_key", "begin", (F.col("begin") + length).alias("end")))
+    return space.save(spans, "spans")
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
