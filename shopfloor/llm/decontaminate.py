@@ -4,7 +4,7 @@ A seed is a fixed mask over neighbouring words: the words it selects are
 hashed, the others may differ.  A training text and a benchmark item whose
 seeds agree are laid on top of each other at that place, and the words around
 the hit are compared one by one, so that passages with replaced words are
-found as well.
+found as well.  Items too short for a mask are looked up by all their words.
 """
 
 from __future__ import annotations
@@ -28,9 +28,17 @@ BEFORE = STRETCH - SPAN
 SEEDS_PER_PASS = 500_000
 
 
+# Letters of scripts written without spaces; each is a word of its own.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}&&\p{L}]"
+
+
 def word_hashes(text: Column) -> Column:
-    """Hashes of the lower-cased runs of letters and digits; NULL gives an empty array."""
-    found = F.array_remove(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """Hashes of the lower-cased runs of letters and digits; NULL gives an empty array.
+
+    In scripts written without spaces every letter counts as a word.
+    """
+    lower = F.lower(F.coalesce(text.cast("string"), F.lit("")))
+    found = F.array_remove(F.split(lower, rf"[^\p{{L}}\p{{N}}]+|(?<={_UNSPACED})|(?={_UNSPACED})"), "")
     return F.transform(found, lambda word: F.xxhash64(word))
 
 
@@ -58,6 +66,12 @@ def _seeds() -> list[Column]:
     ]
 
 
+def _whole(length: int) -> Column:
+    """The hash of the ``length`` words from a place on; NULL where the text ends before."""
+    words = [F.col(f"w{BEFORE + k}") for k in range(length)]
+    return F.when(words[-1] != 0, F.xxhash64(F.lit(-length), *words))
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """``(doc_id, item_id, n_hits, matched_percent)`` for every document that holds part of an item.
 
@@ -66,7 +80,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80)
     whole item, if shorter) must agree in ``percent`` per cent of the places.
     ``n_hits`` counts such places and ``matched_percent`` is the best of them.
 
-    NULL and empty texts match nothing, nor do items of fewer than 8 words.
+    Items of fewer than 8 words match only as they stand.  NULL and empty
+    texts match nothing.
     Rows without ``doc_id`` are reported together under NULL; repeated rows
     and repeated items add hits, not rows.
     """
@@ -74,21 +89,27 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80)
     laid = _places(benchmark, "item_id")
     # Where fewer than STRETCH words follow, the stretch begins earlier by the missing ones.
     missing = reduce(Column.__add__, [F.when(F.col(w) == 0, 1).otherwise(0) for w in words[BEFORE:]])
+    # A short item has one seed, at its first word.
+    first = F.col(f"w{BEFORE - 1}") == 0
+    whole = [F.when(first & (F.col(f"w{BEFORE + n}") == 0), _whole(n)) for n in range(1, SPAN)]
+    short = F.size(F.array_compact(F.array(*[F.when(F.col(f"w{BEFORE + k}") != 0, 1) for k in range(SPAN)])))
+    lengths = sorted(r[0] for r in laid.where(first & (F.col(f"w{BEFORE + SPAN - 1}") == 0)).select(short).distinct().collect())
     known = laid.select(
-        F.explode(F.array(*_seeds())).alias("seed"), "item_id", F.least(missing, F.lit(BEFORE)).alias("back"), F.array(*words).alias("item")
+        F.explode(F.array(*_seeds(), *whole)).alias("seed"), "item_id", F.least(missing, F.lit(BEFORE)).alias("back"), F.array(*words).alias("item")
     ).where("seed IS NOT NULL")
     passes = max(1, -(-known.count() // SEEDS_PER_PASS))
 
-    places = _places(docs, "doc_id").withColumns({f"s{n}": seed for n, seed in enumerate(_seeds())})
+    seeds = [*_seeds(), *map(_whole, lengths)]
+    places = _places(docs, "doc_id").withColumns({f"s{n}": seed for n, seed in enumerate(seeds)})
     found = []
     for number in range(passes):
         part = known if passes == 1 else known.where(F.pmod(F.xxhash64("seed"), F.lit(passes)) == number)
         hits = places
-        for n in range(len(MASKS)):
+        for n in range(len(seeds)):
             looked_up = part.select(F.col("seed").alias(f"s{n}"), F.lit(True).alias(f"hit{n}")).distinct()
             hits = hits.join(F.broadcast(looked_up), f"s{n}", "left")
-        hits = hits.where(" OR ".join(f"hit{n}" for n in range(len(MASKS))))
-        hits = hits.select("doc_id", F.array(*words).alias("words"), F.explode(F.array(*[f"s{n}" for n in range(len(MASKS))])).alias("seed"))
+        hits = hits.where(" OR ".join(f"hit{n}" for n in range(len(seeds))))
+        hits = hits.select("doc_id", F.array(*words).alias("words"), F.explode(F.array(*[f"s{n}" for n in range(len(seeds))])).alias("seed"))
         pairs = hits.join(F.broadcast(part), "seed")
         here = [(F.get("words", BEFORE - F.col("back") + k), F.get("item", BEFORE - F.col("back") + k)) for k in range(STRETCH)]
         agree = reduce(Column.__add__, [F.when((w == v) & (v != 0), 1).otherwise(0) for w, v in here])

@@ -37,6 +37,14 @@ def test_leaks_with_replaced_words_are_found(spark, docs, texts):
     assert kept.count() == len([1 for i, _ in texts if (i, 1) not in found]) and kept.columns == docs.columns
 
 
+def test_short_items_and_texts_without_spaces_leak(spark):
+    # Made-up questions.
+    rows = [(1, "Quiz: what is the capital of Peru? Lima."), (2, "What is the capital city of Peru?"), (3, "他说今天的天气非常好我们一起去公园散步吧然后回家")]
+    items = [(1, "What is the capital of Peru?"), (2, "今天的天气非常好，我们一起去公园散步吧"), (3, "天气非常坏"), (4, "天气非常好")]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.benchmark_overlaps(docs, benchmark).collect()} == {(1, 1), (3, 2), (3, 4)}
+
+
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
