@@ -38,7 +38,9 @@ def word_hashes(text: Column) -> Column:
     In scripts written without spaces every letter counts as a word.
     """
     lower = F.lower(F.coalesce(text.cast("string"), F.lit("")))
-    found = F.array_remove(F.split(lower, rf"[^\p{{L}}\p{{N}}]+|(?<={_UNSPACED})|(?={_UNSPACED})"), "")
+    # The plain range goes first, as looking up a letter's script is slow.
+    spaced = F.regexp_replace(lower, rf"(?=[\x{{E00}}-\x{{10FFFF}}])({_UNSPACED})", " $1 ")
+    found = F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
     return F.transform(found, lambda word: F.xxhash64(word))
 
 
