@@ -11,13 +11,14 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopfloor.llm.boundaries import unit_boundaries
 
 MARKS = {"prefix": "<P>", "suffix": "<S>", "middle": "<M>"}
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 
-_CUTS = "struct<units bigint, first bigint, last bigint>"
+_CUTS = T.StructType([T.StructField(name, T.LongType()) for name in ("units", "first", "last")])
 
 
 @F.arrow_udf(_CUTS)

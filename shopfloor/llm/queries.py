@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import decontaminate, languages, licenses, neighbours, pages, personal, repeats, similar, tokenfiles, wordwise_bpe
+from shopfloor.llm import decontaminate, infilling, languages, licenses, neighbours, pages, personal, repeats, similar, tokenfiles, wordwise_bpe
 from shopfloor.session import new_output_dir
 
 
@@ -102,3 +102,18 @@ def token_files(spark: SparkSession, root: str, tokenizer: str | None = None) ->
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that stand elsewhere too."""
     return repeats.remove_repeats(_table(spark, root, "documents"), length=200)
+
+
+def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document is cut for fill-in-the-middle training, with digests of the example and the restored text."""
+    found = infilling.fill_in_middle(_table(spark, root, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        digest(F.col("output")).alias("output_sha256"),
+        digest(infilling.restored_text("output", "form")).alias("restored_sha256"),
+    )
