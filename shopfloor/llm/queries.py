@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import decontaminate, infilling, languages, licenses, neighbours, pages, personal, repeats, similar, tokenfiles, wordwise_bpe
+from shopfloor.llm import decontaminate, infilling, languages, licenses, neighbours, packing, pages, personal, repeats, similar, tokenfiles, wordwise_bpe
 from shopfloor.session import new_output_dir
 
 
@@ -117,3 +117,15 @@ def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
         digest(F.col("output")).alias("output_sha256"),
         digest(infilling.restored_text("output", "form")).alias("restored_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of every document goes in training sequences of 1024 tokens.
+
+    ``tokenizer`` is a tokenizer file; by default the byte-level one in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(_table(spark, root, "documents"), path, size=1024).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
