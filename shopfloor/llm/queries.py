@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import decontaminate, infilling, languages, licenses, neighbours, packing, pages, personal, repeats, similar, tokenfiles, wordwise_bpe
+from shopfloor.llm import decontaminate, infilling, languages, licenses, neighbours, packing, pages, personal, prefixes, repeats, similar, tokenfiles, wordwise_bpe
 from shopfloor.session import new_output_dir
 
 
@@ -129,3 +129,18 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = Non
     return packing.pack_documents(_table(spark, root, "documents"), path, size=1024).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The shared beginnings of ``conversations (conv_id)``, whose turns are ``turns (conv_id, turn, role, text)``.
+
+    Each distinct sequence of first turns is named by its depth and the
+    smallest conversation that begins so, and comes with the words saved if
+    shared turns are processed once.
+    """
+    nodes, ends = prefixes.conversation_trie(turns, conversations)
+    parents = nodes.select(F.col("name").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    found = nodes.join(parents, "parent", "left").join(prefixes.joined_ids(ends), "name", "left")
+    counts = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    none = F.sha2(F.lit("").cast("binary"), 256)
+    return found.select(*[F.col(c).cast("bigint").alias(c) for c in counts], F.coalesce("ids_sha256", none).alias("ends_sha256"))
