@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopfloor.operators import inventory as inv
 from shopfloor.operators.relations import distinct_rows
 from shopfloor.session import new_output_dir
-from shopfloor.sources.tables import read_table, write_table
+from shopfloor.sources.tables import empty_table, read_table, write_table
 
 
 def stock_shortfall_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -56,6 +56,48 @@ def add_product_stock_sequential(spark: SparkSession, root: str, out: str | None
     return write_table(new, out, "products")
 
 
+def place_order_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Place the stored order lines as one batch, then, if that fails, those that can be filled as a second.
+
+    A batch is all or nothing: one bad line, or one product that the lines
+    together ask too much of, leaves order lines and stock as they were.
+    Repeated rows are one line.  Returns what each product had, gave and has
+    left.  Writes the placed lines as ``order_items``, the reduced
+    ``products``, the outcome of each batch and the lines that failed the
+    first, each with its reason.
+    """
+    out = out or new_output_dir(spark, "place_order_items")
+    products = read_table(spark, root, "products")
+    lines = distinct_rows(read_table(spark, root, "order_items"))
+    checked = write_table(inv.checked_lines(lines, read_table(spark, root, "store_orders"), products), out, "checked_lines")
+    write_table(checked.where("reason IS NOT NULL"), out, "failing_lines")
+    counts = checked.agg(F.count("*").alias("lines"), F.count("reason").alias("failing_lines")).first()
+    batches = [(1, "failed" if counts.failing_lines else "placed", counts.lines, counts.failing_lines)]
+    if counts.failing_lines:
+        batches.append((2, "placed", counts.lines - counts.failing_lines, 0))
+    write_table(spark.createDataFrame(batches, "batch int, status string, lines bigint, failing_lines bigint"), out, "batches")
+    # Without the failing lines no product is short, so the second batch always goes through.
+    placed = checked.where("reason IS NULL").select(lines.columns)
+    placed = write_table(empty_table(spark, "order_items").unionByName(placed), out, "order_items")
+    report = inv.stock_after_lines(products, placed)
+    write_table(report.withColumn("stock", F.col("stock_after")).select(products.columns), out, "products")
+    return report.select("product_id", F.col("stock").alias("stock_before"), "lines_placed", "quantity_placed", "stock_after")
+
+
+PLACE_ORDER_ITEMS_SQL = """
+WITH good AS (
+  SELECT * FROM (SELECT DISTINCT * FROM order_items)
+  WHERE quantity >= 1 AND (price IS NULL OR price >= 0)
+    AND (order_id IS NULL OR order_id IN (SELECT order_id FROM store_orders WHERE order_id IS NOT NULL))
+    AND (product_id IS NULL OR product_id IN (SELECT product_id FROM products WHERE product_id IS NOT NULL))),
+asked AS (SELECT product_id, COUNT(*) AS n, SUM(quantity) AS q FROM good GROUP BY product_id)
+SELECT p.product_id, p.stock AS stock_before,
+       CASE WHEN a.q > p.stock THEN 0 ELSE COALESCE(a.n, 0) END AS lines_placed,
+       CASE WHEN a.q > p.stock THEN 0 ELSE CAST(COALESCE(a.q, 0) AS BIGINT) END AS quantity_placed,
+       CAST(CASE WHEN a.q > p.stock THEN p.stock ELSE p.stock - COALESCE(a.q, 0) END AS INT) AS stock_after
+FROM products p LEFT JOIN asked a ON a.product_id = p.product_id
+"""
+
 STOCK_SHORTFALL_LINES_SQL = """
 WITH l AS (SELECT DISTINCT * FROM order_items),
 r AS (

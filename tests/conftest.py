@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from helpers import data_root
 from shopfloor.session import configure
 
 
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -13,6 +14,11 @@ from pyspark.sql import DataFrame
 from shopfloor.schema import SPECS
 
 
+def data_root() -> Path:
+    """The folder that holds the test tables."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def canon(v):
     if v is None:
         return None

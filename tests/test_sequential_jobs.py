@@ -7,14 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 import models
+from helpers import data_root
 from shopfloor.plans import customers, imports, stock
 from shopfloor.streaming import jobs
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
 def root(request):
-    from conftest import data_root
-
     return str(data_root() / request.param)
 
 
