@@ -1,6 +1,6 @@
 """Token files: the ids of a corpus in document order, range-coded in checksummed blocks.
 
-A folder holds one file for each task that wrote it; in name order they hold
+A folder holds one file for each task that wrote it; by part number they hold
 the documents in ascending ``doc_id`` order.  A file is a chain of records.  A
 record has its length, the number of its documents, their ids and lengths, and
 the coded token ids, and ends in a newline.  Spark's own writer puts the files
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -105,6 +105,11 @@ def _documents(batches) -> Iterator[pa.RecordBatch]:
                 before += int(ends[-1])
 
 
+def part_number(path: Column | str) -> Column:
+    """The number in a part file's name, which has more than five digits in large folders."""
+    return F.regexp_extract(path, r"part-(\d+)[^/]*$", 1).cast("bigint")
+
+
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, start, ids)`` for every document in ``folder``.
 
@@ -114,7 +119,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
     totals = files.mapInArrow(_totals, "path string, total bigint")
-    order = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    order = Window.orderBy(part_number("path")).rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     before = totals.select("path", F.coalesce(F.sum("total").over(order), F.lit(0)).alias("before"))
     found = files.mapInArrow(_documents, "path string, doc_id bigint, start bigint, ids binary")
     return found.join(before, "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")

@@ -57,3 +57,9 @@ def test_token_files_hold_all_documents_in_order(spark, docs, texts, scratch):
         expected.append((i, start, np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert sorted((r.doc_id, r.start, bytes(r.ids)) for r in tokenfiles.read_tokens(spark, scratch).collect()) == expected
+
+
+def test_part_files_are_ordered_by_number(spark):
+    paths = [f"file:/part-7/part-{n:05d}-1f-c000.txt" for n in (3, 10001, 99999, 100000, 100010)]
+    rows = spark.createDataFrame([(p,) for p in reversed(paths)], "path string")
+    assert [r.path for r in rows.orderBy(tokenfiles.part_number("path")).collect()] == paths
