@@ -129,19 +129,22 @@ def _differences(words: int):
                 hubs = (s for b in blocks([part], "hub_text") for s in shingle_sets(b, words))
                 nodes = (s for b in blocks([part], "text") for s in shingle_sets(b, words))
                 sizes, found = [], []
-                for hub, node in zip(hubs, nodes):
-                    sizes.append((len(hub), len(node)))
-                    # 31 bits of each hash; what the hub lacks is marked by the sign, and so sorts first.
+                for hub, node, several in zip(hubs, nodes, part.column("several").to_pylist()):
                     new, lost = (np.setdiff1d(x, y, assume_unique=True) for x, y in ((node, hub), (hub, node)))
+                    sizes.append((len(hub), len(node), len(new) + len(lost)))
+                    if not several:
+                        found.append(None)
+                        continue
+                    # 31 bits of each hash; what the hub lacks is marked by the sign, and so sorts first.
                     found.append(np.concatenate(((new >> np.uint64(33)).astype(np.int32) | np.int32(-(2**31)), (lost >> np.uint64(33)).astype(np.int32))))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("hub"),
                         part.column("node"),
-                        *[pa.array([s[k] for s in sizes], pa.int64()) for k in (0, 1)],
+                        *[pa.array([s[k] for s in sizes], pa.int64()) for k in (0, 1, 2)],
                         pa.array(found, pa.list_(pa.int32())),
                     ],
-                    ["hub", "node", "hub_size", "size", "diff"],
+                    ["hub", "node", "hub_size", "size", "distance", "diff"],
                 )
 
     return run
@@ -150,26 +153,37 @@ def _differences(words: int):
 def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space: Workspace) -> DataFrame:
     """``(a, b)``: links that connect all nodes of each hub's neighbourhood that any links would.
 
-    ``pairs (hub, node)`` names the nodes around each hub.  Every node is kept
-    as its difference from a centre, at first the hub, then corrected by what
-    most of the neighbourhood differs in.  The distance of two nodes is at
+    ``pairs (hub, node)`` names the nodes around each hub.  Each is compared
+    with its hub, which settles every neighbourhood of one node and all whose
+    nodes link with their hub.  In the others every node is kept as its
+    difference from a centre, at first the hub, then corrected by what most of
+    the neighbourhood differs in.  The distance of two nodes is at
     most the sum of their differences, so the node closest to the centre links
     with every node that is near enough by this sum, and stands for all pairs
     of them.  The others link with a node only if they share differences, which
     are looked up; nodes that merely lack the same shingles of the centre are
-    no nearer to each other than to it, unless one of them is shorter.
+    no nearer to each other than to it, unless one of them is shorter.  A far
+    node first tries the likeliest of the near ones; as these are connected,
+    one link settles it, and only nodes that fail here look up all others.
 
     Differences are kept as 31-bit hashes.  Two of a pair's few hundred agree
     by chance in about one pair of 50,000, which changes the outcome only if
     the pair lies exactly at the threshold.
     """
     rows = (
-        pairs.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+        pairs.join(pairs.groupBy("hub").agg((F.count("*") > 1).alias("several")), "hub")
+        .join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
         .join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text")), "hub")
-        .select("hub", "node", "hub_text", "text")
-        .mapInArrow(_differences(words), "hub bigint, node bigint, hub_size bigint, size bigint, diff array<int>")
+        .select("hub", "node", "several", "hub_text", "text")
+        .mapInArrow(
+            _differences(words), "hub bigint, node bigint, hub_size bigint, size bigint, distance bigint, diff array<int>"
+        )
     )
     rows = space.save(rows, "differences")
+    similar = (100 + percent) * F.col("distance") <= (100 - percent) * (F.col("size") + F.col("hub_size"))
+    with_hub = rows.where(similar).select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    unsettled = rows.where(~similar & F.col("diff").isNotNull()).select("hub").distinct()
+    rows = rows.join(unsettled, "hub", "left_semi")
     none = F.array().cast("array<int>").alias("diff")
     rows = rows.select("hub", "node", "size", "diff").union(
         rows.select("hub", F.col("hub").alias("node"), F.col("hub_size").alias("size"), none).distinct()
@@ -199,6 +213,7 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space:
     room = F.floor((100 + percent) * (F.col("size") - F.col("added")) / percent) - F.col("size")
     near = F.col("slack") + F.col("best.slack") <= 0
     placed = rows.join(closest, "hub").withColumn("added", added).withColumns({"room": room, "near": near})
+    placed = placed.withColumn("best_slack", F.col("best.slack"))
     direct = placed.where(F.col("near") & (F.col("node") != F.col("best.node"))).select(
         F.col("best.node").alias("a"), F.col("node").alias("b")
     )
@@ -218,32 +233,50 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space:
     )
     most = F.least("kept_a", "kept_b") + F.least("left_a", "left_b")
     enough = (100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))
+
+    def linked(candidates: DataFrame) -> DataFrame:
+        one = rows.select("hub", F.col("node").alias("a"), F.col("diff").alias("diff_a"), F.col("slack").alias("slack_a"))
+        other = rows.select("hub", F.col("node").alias("b"), F.col("diff").alias("diff_b"), F.col("slack").alias("slack_b"))
+        common = F.size(F.array_intersect("diff_a", "diff_b"))
+        checked = candidates.join(one, ["hub", "a"]).join(other, ["hub", "b"])
+        return checked.where(F.col("slack_a") + F.col("slack_b") <= 2 * (100 + percent) * common).select("hub", "a", "b")
+
+    placed = space.save(placed.drop("best"), "placed")
+    carriers = (
+        placed.where("near").select("hub", "node", "slack", first).groupBy("hub", "item").agg(F.min(F.struct("slack", "node")).alias("by"))
+    )
+    likeliest = (
+        placed.where("NOT near").select("hub", F.col("node").alias("a"), first)
+        .join(carriers, ["hub", "item"])
+        .groupBy("hub", "a", "by")
+        .agg(F.count("*").alias("shared"))
+        .groupBy("hub", "a")
+        .agg(F.max_by("by.node", 2 * (100 + percent) * F.col("shared") - F.col("by.slack")).alias("b"))
+    )
+    settled = space.save(linked(likeliest), "settled")
+    far = placed.where("NOT near").join(settled.select("hub", F.col("a").alias("node")), ["hub", "node"], "left_anti")
     by_added = (
-        side(placed.where(~F.col("near")), "a")
+        side(far, "a")
         .join(side(placed, "b"), ["hub", "item"])
         .where((F.col("a") != F.col("b")) & enough)
         .select("hub", "a", "b")
     )
     # If all are shingles that both lack, the partner has to fit the room, which copies of full size do not.
-    limits = placed.groupBy("hub").agg(F.min("size").alias("smallest"), F.max(F.when(~F.col("near"), F.col("room"))).alias("roomiest"))
-    fewest = F.greatest(F.lit(1), F.ceil((F.col("slack") + F.col("best.slack")) / (2 * (100 + percent))))
+    sizes = placed.groupBy("hub").agg(F.min("size").alias("smallest"))
+    limits = far.groupBy("hub").agg(F.max("room").alias("roomiest")).join(sizes, "hub")
+    fewest = F.greatest(F.lit(1), F.ceil((F.col("slack") + F.col("best_slack")) / (2 * (100 + percent))))
     lacking = F.greatest(F.lit(0), F.size("diff") - F.col("added") - fewest + 1)
     first = F.explode(F.slice("diff", F.col("added") + 1, lacking.cast("int"))).alias("item")
-    fitting = placed.join(limits, "hub")
-    one = fitting.where("NOT near AND room >= smallest").select(
+    one = far.join(limits, "hub").where("room >= smallest").select(
         "hub", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("room").alias("room_a"), first
     )
-    other = fitting.where("size <= roomiest").select(
+    other = placed.join(limits, "hub").where("size <= roomiest").select(
         "hub", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("room").alias("room_b"), first
     )
     fits = (F.col("size_a") <= F.col("room_b")) & (F.col("size_b") <= F.col("room_a")) & (F.col("a") != F.col("b"))
     by_lacking = one.join(other, ["hub", "item"]).where(fits).select("hub", "a", "b")
     shared = by_added.union(by_lacking).distinct()
-    one = rows.select("hub", F.col("node").alias("a"), F.col("diff").alias("diff_a"), F.col("slack").alias("slack_a"))
-    other = rows.select("hub", F.col("node").alias("b"), F.col("diff").alias("diff_b"), F.col("slack").alias("slack_b"))
-    common = F.size(F.array_intersect("diff_a", "diff_b"))
-    checked = shared.join(one, ["hub", "a"]).join(other, ["hub", "b"])
-    return direct.union(checked.where(F.col("slack_a") + F.col("slack_b") <= 2 * (100 + percent) * common).select("a", "b"))
+    return with_hub.union(direct).union(settled.union(linked(shared)).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
