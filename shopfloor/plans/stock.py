@@ -1,4 +1,4 @@
-"""Stock control jobs: shortfalls, sequential adjustments."""
+"""Stock control jobs: shortfalls, daily history, sequential adjustments, batches of order lines."""
 
 from __future__ import annotations
 
@@ -16,6 +16,29 @@ def stock_shortfall_lines(spark: SparkSession, root: str) -> DataFrame:
     return inv.stock_shortfall(lines, read_table(spark, root, "products"))
 
 
+def daily_stock_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each product received, sold and had left on every day on which it moved."""
+    lines = distinct_rows(read_table(spark, root, "order_items"))
+    products, shipments, orders = (read_table(spark, root, name) for name in ("products", "shipments", "store_orders"))
+    return inv.daily_stock(products, shipments, lines, orders)
+
+
+DAILY_STOCK_HISTORY_SQL = """
+WITH moves AS (
+  SELECT product_id, shipment_date AS day, quantity AS received, 0 AS sold FROM shipments
+  UNION ALL
+  SELECT i.product_id, o.order_date, 0, i.quantity
+  FROM (SELECT DISTINCT * FROM order_items) i JOIN store_orders o ON o.order_id = i.order_id),
+days AS (
+  SELECT product_id, day, SUM(received) AS received, SUM(sold) AS sold FROM moves
+  WHERE day IS NOT NULL AND received IS NOT NULL AND sold IS NOT NULL GROUP BY product_id, day)
+SELECT d.product_id, d.day, CAST(d.received AS BIGINT), CAST(d.sold AS BIGINT),
+       CAST(p.stock - COALESCE((SELECT SUM(l.received - l.sold) FROM days l
+                                WHERE l.product_id = d.product_id AND l.day > d.day), 0) AS BIGINT) AS closing_stock
+FROM days d JOIN products p ON p.product_id = d.product_id
+"""
+
+
 def add_product_stock_sequential(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply each shipment as one signed stock call, in shipment_id order.
 

@@ -30,7 +30,7 @@ def test_shipments_check_only_the_products_they_update(spark):
 
 def test_running_sum_treats_a_null_key_as_one_group(spark):
     rows = spark.createDataFrame([(1, None, 2), (2, None, 3), (3, 7, 4)], "at bigint, k bigint, v int")
-    summed = inventory.running_sum(rows, ["k"], "at", F.col("v"), "total").orderBy("at").collect()
+    summed = inventory.running_sums(rows, ["k"], "at", {"total": F.col("v")}).orderBy("at").collect()
     assert [r.total for r in summed] == [2, 5, 4]
 
 
