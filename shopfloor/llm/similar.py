@@ -157,14 +157,11 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space:
     with its hub, which settles every neighbourhood of one node and all whose
     nodes link with their hub.  In the others every node is kept as its
     difference from a centre, at first the hub, then corrected by what most of
-    the neighbourhood differs in.  The distance of two nodes is at
-    most the sum of their differences, so the node closest to the centre links
-    with every node that is near enough by this sum, and stands for all pairs
-    of them.  The others link with a node only if they share differences, which
-    are looked up; nodes that merely lack the same shingles of the centre are
-    no nearer to each other than to it, unless one of them is shorter.  A far
-    node first tries the likeliest of the near ones; as these are connected,
-    one link settles it, and only nodes that fail here look up all others.
+    the neighbourhood differs in.  The distance of two nodes is at most the
+    sum of their differences, so the node closest to the centre links with
+    every node that is near enough by this sum, and stands for all pairs of
+    them.  The others link with a node only if they share many differences, so
+    some that few nodes have are among them, and these are looked up.
 
     Differences are kept as 31-bit hashes.  Two of a pair's few hundred agree
     by chance in about one pair of 50,000, which changes the outcome only if
@@ -207,76 +204,49 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space:
     rows = rows.join(usual[1], "hub", "left").select("hub", "node", "size", diff.alias("diff")).withColumn("slack", slack)
     rows = space.save(rows, "centred-differences")
     closest = rows.groupBy("hub").agg(F.min(F.struct("slack", "node")).alias("best"))
-    added = F.size(F.filter("diff", lambda x: x < 0))
-    # Two nodes that share nothing but shingles of the centre have at most as many in common as either has of those,
-    # so each leaves room for a partner up to a certain size only.
-    room = F.floor((100 + percent) * (F.col("size") - F.col("added")) / percent) - F.col("size")
     near = F.col("slack") + F.col("best.slack") <= 0
-    placed = rows.join(closest, "hub").withColumn("added", added).withColumns({"room": room, "near": near})
-    placed = placed.withColumn("best_slack", F.col("best.slack"))
+    placed = rows.join(closest, "hub").withColumn("near", near)
     direct = placed.where(F.col("near") & (F.col("node") != F.col("best.node"))).select(
         F.col("best.node").alias("a"), F.col("node").alias("b")
     )
 
-    # A link of a far node needs shared differences.  If some are shingles that the centre lacks, one of them is among
-    # the first few of both nodes: a node can have only so many shingles that its partner has not.
-    few = F.least(F.floor((100 - percent) * F.col("size") / percent) + 2, F.col("added"))
-    # From the first they share, at most as many more can follow as either has left, which must suffice for a link.
-    first = F.posexplode(F.slice("diff", F.lit(1), few.cast("int"))).alias("place", "item")
-    side = lambda df, name: df.select("hub", F.col("node").alias(name), "size", "added", first).select(
-        "hub",
-        name,
-        "item",
-        F.col("size").alias(f"size_{name}"),
-        (F.col("size") - F.col("added")).alias(f"kept_{name}"),
-        (F.col("added") - F.col("place")).alias(f"left_{name}"),
-    )
-    most = F.least("kept_a", "kept_b") + F.least("left_a", "left_b")
-    enough = (100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))
-
-    def linked(candidates: DataFrame) -> DataFrame:
-        one = rows.select("hub", F.col("node").alias("a"), F.col("diff").alias("diff_a"), F.col("slack").alias("slack_a"))
-        other = rows.select("hub", F.col("node").alias("b"), F.col("diff").alias("diff_b"), F.col("slack").alias("slack_b"))
-        common = F.size(F.array_intersect("diff_a", "diff_b"))
-        checked = candidates.join(one, ["hub", "a"]).join(other, ["hub", "b"])
-        return checked.where(F.col("slack_a") + F.col("slack_b") <= 2 * (100 + percent) * common).select("hub", "a", "b")
-
-    placed = space.save(placed.drop("best"), "placed")
-    carriers = (
-        placed.where("near").select("hub", "node", "slack", first).groupBy("hub", "item").agg(F.min(F.struct("slack", "node")).alias("by"))
+    # The differences that a node has in common with others, rarest first.
+    items = rows.select("hub", "node", F.explode("diff").alias("item"))
+    common = items.groupBy("hub", "item").agg(F.count("*").alias("times")).where("times > 1")
+    common = (
+        items.join(common, ["hub", "item"])
+        .groupBy("hub", "node")
+        .agg(F.array_sort(F.collect_list(F.struct("times", "item"))).alias("common"))
     )
-    likeliest = (
-        placed.where("NOT near").select("hub", F.col("node").alias("a"), first)
-        .join(carriers, ["hub", "item"])
-        .groupBy("hub", "a", "by")
-        .agg(F.count("*").alias("shared"))
-        .groupBy("hub", "a")
-        .agg(F.max_by("by.node", 2 * (100 + percent) * F.col("shared") - F.col("by.slack")).alias("b"))
+    # A partner shares at least ``fewest`` differences, so one of them comes before the last ``fewest - 1`` of both nodes.
+    fewest = F.greatest(
+        F.lit(1),
+        F.size("diff") - F.floor((100 - percent) * F.col("size") / percent),
+        F.ceil((F.col("slack") + F.col("best.slack")) / (2 * (100 + percent))),
     )
-    settled = space.save(linked(likeliest), "settled")
-    far = placed.where("NOT near").join(settled.select("hub", F.col("a").alias("node")), ["hub", "node"], "left_anti")
-    by_added = (
-        side(far, "a")
-        .join(side(placed, "b"), ["hub", "item"])
-        .where((F.col("a") != F.col("b")) & enough)
-        .select("hub", "a", "b")
+    first = F.slice("common.item", F.lit(1), F.greatest(F.lit(0), F.size("common") - fewest + 1).cast("int"))
+    placed = placed.join(common, ["hub", "node"]).select(
+        "hub", "node", "near", "slack", F.size("common").alias("shared"), F.posexplode(first).alias("place", "item")
     )
-    # If all are shingles that both lack, the partner has to fit the room, which copies of full size do not.
-    sizes = placed.groupBy("hub").agg(F.min("size").alias("smallest"))
-    limits = far.groupBy("hub").agg(F.max("room").alias("roomiest")).join(sizes, "hub")
-    fewest = F.greatest(F.lit(1), F.ceil((F.col("slack") + F.col("best_slack")) / (2 * (100 + percent))))
-    lacking = F.greatest(F.lit(0), F.size("diff") - F.col("added") - fewest + 1)
-    first = F.explode(F.slice("diff", F.col("added") + 1, lacking.cast("int"))).alias("item")
-    one = far.join(limits, "hub").where("room >= smallest").select(
-        "hub", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("room").alias("room_a"), first
-    )
-    other = placed.join(limits, "hub").where("size <= roomiest").select(
-        "hub", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("room").alias("room_b"), first
+    placed = space.save(placed, "rare-differences")
+    side = lambda name: placed.select(
+        "hub",
+        "item",
+        F.col("node").alias(name),
+        F.col("near").alias(f"near_{name}"),
+        F.col("slack").alias(f"slack_{name}"),
+        (F.col("shared") - F.col("place")).alias(f"left_{name}"),
     )
-    fits = (F.col("size_a") <= F.col("room_b")) & (F.col("size_b") <= F.col("room_a")) & (F.col("a") != F.col("b"))
-    by_lacking = one.join(other, ["hub", "item"]).where(fits).select("hub", "a", "b")
-    shared = by_added.union(by_lacking).distinct()
-    return with_hub.union(direct).union(settled.union(linked(shared)).select("a", "b"))
+    # From the first difference that two nodes share, no more can follow than either has left.
+    enough = F.col("slack_a") + F.col("slack_b") <= 2 * (100 + percent) * F.least("left_a", "left_b")
+    once = ~F.col("near_a") & (F.col("near_b") | (F.col("a") < F.col("b")))
+    shared = side("a").join(side("b"), ["hub", "item"]).where(once & enough).select("hub", "a", "b").distinct()
+    one = rows.select("hub", F.col("node").alias("a"), F.col("diff").alias("diff_a"), F.col("slack").alias("slack_a"))
+    other = rows.select("hub", F.col("node").alias("b"), F.col("diff").alias("diff_b"), F.col("slack").alias("slack_b"))
+    overlap = F.size(F.array_intersect("diff_a", "diff_b"))
+    checked = shared.join(one, ["hub", "a"]).join(other, ["hub", "b"])
+    found = checked.where(F.col("slack_a") + F.col("slack_b") <= 2 * (100 + percent) * overlap).select("a", "b")
+    return with_hub.union(direct).union(found)
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
