@@ -212,9 +212,9 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space:
 
     # The differences that a node has in common with others, rarest first.
     items = rows.select("hub", "node", F.explode("diff").alias("item"))
-    common = items.groupBy("hub", "item").agg(F.count("*").alias("times")).where("times > 1")
     common = (
-        items.join(common, ["hub", "item"])
+        items.withColumn("times", F.count("*").over(Window.partitionBy("hub", "item")))
+        .where("times > 1")
         .groupBy("hub", "node")
         .agg(F.array_sort(F.collect_list(F.struct("times", "item"))).alias("common"))
     )
