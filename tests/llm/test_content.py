@@ -181,3 +181,20 @@ def test_neighbours_reach_the_wanted_recall(spark):
         hits += len(set(own.vec_id) & set(ids[np.lexsort((ids, -np.round(score, 9)))[:10]]))
     assert hits >= 0.9 * len(got) and got.query_id.nunique() == 61
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_every_query_gets_all_its_neighbours_however_far_they_are(spark):
+    rng = np.random.default_rng(5)
+    side = np.eye(16)[0] * 9
+    x = np.concatenate([side + rng.standard_normal((400, 16)) * 0.1, -side + rng.standard_normal((3, 16)) * 0.1])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table.where("vec_id >= 398"), k=10).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in got} == dict.fromkeys(range(398, 403), 10)
+
+
+def test_a_query_goes_to_a_part_once_not_once_for_every_cell(spark):
+    rng = np.random.default_rng(6)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.standard_normal((500, 24)))], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id < 20"), k=5)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 100 and "cell" not in plan
