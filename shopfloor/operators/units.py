@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators.integrity import annotate_violations
-from shopfloor.operators.relations import distinct_rows
 
 
 def checked_rows(db: dict[str, DataFrame], name: str, parent: str) -> DataFrame:
@@ -23,7 +22,7 @@ def checked_rows(db: dict[str, DataFrame], name: str, parent: str) -> DataFrame:
     reference to ``parent``, which decides what belongs to a unit.
     """
     others = {table: rows for table, rows in db.items() if table not in (name, parent)}
-    rows = annotate_violations({**others, name: distinct_rows(db[name])}, name)
+    rows = annotate_violations({**others, name: db[name]}, name)
     return rows.withColumn("violations", F.filter("violations", lambda rule: ~rule.startswith("key:")))
 
 
@@ -42,3 +41,13 @@ def unit_outcomes(checked: dict[str, DataFrame], parent: str, key: str) -> DataF
     violating = reduce(lambda a, b: a + b, [F.col(f"_{name}") for name in checked])
     status = F.when(violating > 0, "rejected").otherwise("inserted")
     return units.select(key, status.alias("status"), *children, violating.alias("violating_rows"))
+
+
+def unloaded_parents(checked: dict[str, DataFrame], outcomes: DataFrame, parent: str, key: str) -> DataFrame:
+    """``(key, stored)``: the non-NULL keys in any of the tables under which nothing is inserted, and whether a parent row has them."""
+    ids = outcomes.select(key, F.lit(True).alias("stored"), (F.col("status") == "inserted").alias("inserted"))
+    for name in checked:
+        if name != parent:
+            ids = ids.unionByName(checked[name].select(key, F.lit(False).alias("stored"), F.lit(False).alias("inserted")))
+    found = ids.where(F.col(key).isNotNull()).groupBy(key).agg(F.bool_or("stored").alias("stored"), F.bool_or("inserted").alias("inserted"))
+    return found.where("NOT inserted").drop("inserted")

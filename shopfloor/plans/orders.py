@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import reports as rep
 from shopfloor.operators.integrity import quarantine_rows
-from shopfloor.operators.units import checked_rows, unit_outcomes
+from shopfloor.operators.units import checked_rows, unit_outcomes, unloaded_parents
 from shopfloor.schema import SPECS
 from shopfloor.session import new_output_dir
 from shopfloor.sources.tables import empty_table, read_table, read_tables, write_table
@@ -28,14 +28,17 @@ def insert_orders_with_details(spark: SparkSession, root: str, out: str | None =
     checked = {name: write_table(checked_rows(db, name, "store_orders"), out, f"checked_{name}") for name in SALES_TABLES}
     outcomes = unit_outcomes(checked, "store_orders", "order_id").withColumnRenamed("order_items", "lines")
     outcomes = write_table(outcomes, out, "outcomes")
-    inserted = outcomes.where("status = 'inserted'").select("order_id")
+    left_out = write_table(unloaded_parents(checked, outcomes, "store_orders", "order_id"), out, "orders_left_out")
+    unknown = left_out.where("NOT stored")
     for name, rows in checked.items():
-        fitting = rows.join(inserted, "order_id", "left_semi").select(SPECS[name].column_names)
+        named = rows.where("order_id IS NOT NULL")
+        fitting = named.join(left_out, "order_id", "left_anti").select(SPECS[name].column_names)
         write_table(empty_table(spark, name).unionByName(fitting), out, name)
         if name != "store_orders":
-            orderless = rows.join(outcomes.select("order_id"), "order_id", "left_anti")
+            orderless = rows.join(unknown, "order_id", "left_semi").unionByName(rows.where("order_id IS NULL"))
             write_table(orderless.select(SPECS[name].column_names), out, f"orderless_{name}")
-    broken = [quarantine_rows(name, rows.join(outcomes, "order_id", "left_semi")) for name, rows in checked.items()]
+    of_orders = {name: rows.where("order_id IS NOT NULL").join(unknown, "order_id", "left_anti") for name, rows in checked.items()}
+    broken = [quarantine_rows(name, rows) for name, rows in of_orders.items()]
     write_table(reduce(DataFrame.unionByName, broken).drop("copies"), out, "violating_rows")
     return outcomes
 
