@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators import inventory as inv
-from shopfloor.operators.relations import distinct_rows
+from shopfloor.operators.relations import distinct_keyed_rows, distinct_rows
 from shopfloor.session import new_output_dir
 from shopfloor.sources.tables import empty_table, read_table, write_table
 
@@ -91,7 +91,7 @@ def place_order_items(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = out or new_output_dir(spark, "place_order_items")
     products = read_table(spark, root, "products")
-    lines = distinct_rows(read_table(spark, root, "order_items"))
+    lines = distinct_keyed_rows(read_table(spark, root, "order_items"), "order_item_id")
     checked = write_table(inv.checked_lines(lines, read_table(spark, root, "store_orders"), products), out, "checked_lines")
     write_table(checked.where("reason IS NOT NULL"), out, "failing_lines")
     counts = checked.agg(F.count("*").alias("lines"), F.count("reason").alias("failing_lines")).first()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopfloor.operators import integrity
+from shopfloor.operators import integrity, inventory
 from shopfloor.sources.tables import read_table, read_tables
 
 
@@ -24,3 +24,8 @@ def test_rows_meet_broken_values_where_they_are_read(spark, sf001, small_broadca
     db = read_tables(spark, sf001, ["store_orders", "order_items", "products", "customers", "stores"])
     for name in ("order_items", "store_orders"):
         assert "SortMergeJoin" not in plan_of(integrity.annotate_violations(db, name))
+
+
+def test_placed_lines_meet_unknown_references_where_they_are_read(spark, sf001, small_broadcasts):
+    lines, orders, products = (read_table(spark, sf001, name) for name in ("order_items", "store_orders", "products"))
+    assert "SortMergeJoin" not in plan_of(inventory.checked_lines(lines, orders, products))
