@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopfloor.operators import integrity, inventory
+from shopfloor.operators import integrity, inventory, reports
 from shopfloor.sources.tables import read_table, read_tables
 
 
@@ -29,3 +29,8 @@ def test_rows_meet_broken_values_where_they_are_read(spark, sf001, small_broadca
 def test_placed_lines_meet_unknown_references_where_they_are_read(spark, sf001, small_broadcasts):
     lines, orders, products = (read_table(spark, sf001, name) for name in ("order_items", "store_orders", "products"))
     assert "SortMergeJoin" not in plan_of(inventory.checked_lines(lines, orders, products))
+
+
+def test_pairs_of_products_move_once(spark, sf001, small_broadcasts):
+    plan = plan_of(reports.bought_together(read_table(spark, sf001, "order_items")))
+    assert plan.count("Exchange hashpartitioning(product_a") == 1
