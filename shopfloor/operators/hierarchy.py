@@ -2,7 +2,8 @@
 
 The tree is an adjacency list (``employee_id``, ``manager_id``).  Walking it
 uses Spark's recursive CTE, which runs one join per level; the data decides
-how many levels there are.  Employees on a management cycle, under one, or
+how many levels there are.  The joins are merge joins, as a broadcast would
+send all employees through the driver again for each level.  Employees on a management cycle, under one, or
 under a manager who is not on file are never reached from a root.
 """
 
@@ -33,7 +34,7 @@ def employee_levels(employees: DataFrame) -> DataFrame:
         WITH RECURSIVE walk(employee_id, name, role, manager_id, level) AS (
           SELECT employee_id, name, role, manager_id, 0 FROM {emp} WHERE manager_id IS NULL
           UNION ALL
-          SELECT e.employee_id, e.name, e.role, e.manager_id, w.level + 1
+          SELECT /*+ MERGE(e, w) */ e.employee_id, e.name, e.role, e.manager_id, w.level + 1
           FROM {emp} e JOIN walk w ON e.manager_id = w.employee_id
         )
         SELECT employee_id, name, role, manager_id, CAST(level AS INT) AS level FROM walk
@@ -72,7 +73,7 @@ def reporting_span(employees: DataFrame) -> DataFrame:
         WITH RECURSIVE up(employee_id, ancestor_id) AS (
           SELECT employee_id, manager_id FROM {r} WHERE manager_id IS NOT NULL
           UNION ALL
-          SELECT u.employee_id, r.manager_id FROM up u JOIN {r} r ON r.employee_id = u.ancestor_id
+          SELECT /*+ MERGE(u, r) */ u.employee_id, r.manager_id FROM up u JOIN {r} r ON r.employee_id = u.ancestor_id
           WHERE r.manager_id IS NOT NULL
         )
         SELECT ancestor_id, COUNT(*) AS total_reports FROM up GROUP BY ancestor_id

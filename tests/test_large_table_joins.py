@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopfloor.operators import integrity, inventory, reports
+from shopfloor.operators import hierarchy, integrity, inventory, reports
 from shopfloor.sources.tables import read_table, read_tables
 
 
@@ -34,3 +34,9 @@ def test_placed_lines_meet_unknown_references_where_they_are_read(spark, sf001,
 def test_pairs_of_products_move_once(spark, sf001, small_broadcasts):
     plan = plan_of(reports.bought_together(read_table(spark, sf001, "order_items")))
     assert plan.count("Exchange hashpartitioning(product_a") == 1
+
+
+def test_no_level_of_the_tree_sends_all_employees_to_the_driver(spark, sf001):
+    assert "Broadcast" not in plan_of(hierarchy.employee_levels(read_table(spark, sf001, "employees")))
+    walk = hierarchy.employee_levels(read_table(spark, sf001, "employees"))
+    assert "strategy=merge" in walk._jdf.queryExecution().optimizedPlan().toString()
