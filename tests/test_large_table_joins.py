@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopfloor.operators import hierarchy, integrity, inventory, reports
+from shopfloor.operators import hierarchy, imports, integrity, inventory, reports
 from shopfloor.sources.tables import read_table, read_tables
 
 
@@ -31,6 +31,12 @@ def test_placed_lines_meet_unknown_references_where_they_are_read(spark, sf001,
     assert "SortMergeJoin" not in plan_of(inventory.checked_lines(lines, orders, products))
 
 
+def test_imported_lines_meet_only_the_keys_that_conflict(spark, sf001, small_broadcasts):
+    conformed = imports.conform_cells(read_table(spark, sf001, "order_item_imports"))
+    added = imports.new_lines_ignoring_conflicts(conformed, read_table(spark, sf001, "order_items"))
+    assert "SortMergeJoin" not in plan_of(added)
+
+
 def test_pairs_of_products_move_once(spark, sf001, small_broadcasts):
     plan = plan_of(reports.bought_together(read_table(spark, sf001, "order_items")))
     assert plan.count("Exchange hashpartitioning(product_a") == 1
