@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from shopfloor.llm import idcoder
 
 _HEAD = "<II"  # bytes after this head, documents
-RECORD_TOKENS = 1 << 22
+RECORD_TOKENS = 1 << 20  # a task holds the ids of one record, in several arrays
 FILE_BYTES = 32 << 20  # text that goes into one file
 
 
