@@ -1,14 +1,17 @@
 """Byte-level BPE encoding that encodes every distinct word of a corpus once, and decoding.
 
-Texts are split into pre-tokens.  Each block of texts lists its distinct
-pre-tokens; these meet in a shuffle by word, where one task encodes a word for
-all blocks, and the ids travel back to the blocks, which put them in order by
-position.
+Texts are split into pre-tokens.  Each stretch of a few thousand texts lists
+its distinct pre-tokens, dealt out by hash; equal ones of all stretches meet in
+a shuffle, where one task encodes each once.  The ids travel back to the
+stretches, which put them in order by position.  Words, ids and positions are
+compressed on the way, as they are most of what the job writes to disk.
 """
 
 from __future__ import annotations
 
 import base64
+import itertools
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +25,11 @@ from shopfloor.llm.pretokens import pretoken_starts
 from shopfloor.llm.textbytes import Block, blocks, prefix_sums, substring_hash
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20  # a task holds several arrays of this length
+STRETCH_BYTES = 1 << 23  # longer stretches repeat fewer words, but take more memory
+FEWEST_SHARES = 64
+_HEAD = "<QQ"  # numbers, bytes before compression
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary in ``path``: a line for each token with its bytes in base64 and its id."""
@@ -30,99 +37,142 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(number) for token, number in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def _numbered(batches) -> Iterator[tuple[int, Block]]:
-    """Blocks with a number that is the same whenever the partition is read."""
-    for number, block in enumerate(blocks(batches, "text", BLOCK_BYTES)):
-        yield (block.rows.column("part")[0].as_py() << 32) + number, block
-
-
-def _distinct(block: Block):
-    """Pre-token starts, the first of each distinct one, most frequent first, and the place of each in that order."""
-    starts = pretoken_starts(block)
-    hashes = substring_hash(prefix_sums(block.data), starts, np.append(starts[1:], len(block.data)))
-    hashes ^= np.diff(starts, append=len(block.data)).astype(np.uint64)
-    _, firsts, inverse, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    places = np.empty(len(order), np.int64)
-    places[order] = np.arange(len(order))
-    return starts, firsts[order], places[inverse]
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """A byte for each number, 255 standing for one of the longer numbers that follow in three bytes each."""
-    long = numbers[numbers >= 255].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
-    return np.minimum(numbers, 255).astype(np.uint8).tobytes() + long.tobytes()
-
-
-def _unpack(packed: bytes, count: int) -> np.ndarray:
-    data = np.frombuffer(packed, np.uint8)
-    out = data[:count].astype(np.int64)
-    long = data[count:].reshape(-1, 3).astype(np.int64)
-    out[out == 255] = long[:, 0] | long[:, 1] << 8 | long[:, 2] << 16
-    return out
-
-
-_PARTS = "block bigint, place int, value binary"
-
-
-def _word_rows(batches) -> Iterator[pa.RecordBatch]:
-    for number, block in _numbered(batches):
-        starts, firsts, _ = _distinct(block)
-        ends = np.append(starts[1:], len(block.data))
-        data = block.data.tobytes()
-        words = [data[a:b] for a, b in zip(starts[firsts].tolist(), ends[firsts].tolist())]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(words), number)), pa.array(np.arange(len(words), dtype=np.int32)), pa.array(words, pa.binary())],
-            ["block", "place", "word"],
-        )
-
-
-def _text_rows(batches) -> Iterator[pa.RecordBatch]:
-    for number, block in _numbered(batches):
-        starts, _, places = _distinct(block)
-        sizes = np.diff(np.searchsorted(starts, block.offsets))
-        # One value holds the texts' number, ids, which of these are NULL, lengths in pre-tokens, and the places.
-        ids = block.rows.column("doc_id")
-        named = ids.is_valid().to_numpy(zero_copy_only=False)
-        parts = (np.array([len(sizes)]), ids.fill_null(0).to_numpy(), named.astype(np.int64), sizes)
-        value = np.concatenate(parts).astype("<i8").tobytes() + _pack(places)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), pa.array([-1], pa.int32()), pa.array([value], pa.binary())], ["block", "place", "value"]
-        )
+def _stretches(batches) -> Iterator[tuple[int, list[Block]]]:
+    """Runs of blocks with a number that is the same whenever the partition is read."""
+    number, held, size = 0, [], 0
+    for block in blocks(batches, "text", BLOCK_BYTES):
+        if held and size + len(block.data) > STRETCH_BYTES:
+            yield (held[0].rows.column("part")[0].as_py() << 32) + number, held
+            number, held, size = number + 1, [], 0
+        held.append(block)
+        size += len(block.data)
+    if held:
+        yield (held[0].rows.column("part")[0].as_py() << 32) + number, held
+
+
+class _Words:
+    """Numbers the distinct pre-tokens of the blocks of a stretch, in each block the most frequent new ones first."""
+
+    def __init__(self):
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def add(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where the pre-tokens start and their numbers; which of them are the first with a new number, and their hashes."""
+        starts = pretoken_starts(block)
+        hashes = substring_hash(prefix_sums(block.data), starts, np.append(starts[1:], len(block.data)))
+        hashes ^= np.diff(starts, append=len(block.data)).astype(np.uint64)
+        own, firsts, inverse, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        new = np.flatnonzero(~np.isin(own, self.known, assume_unique=True))
+        new = new[np.argsort(-counts[new], kind="stable")]
+        known = np.concatenate((self.known, own[new]))
+        places = np.concatenate((self.places, len(self.known) + np.arange(len(new))))
+        order = np.argsort(known)
+        self.known, self.places = known[order], places[order]
+        return starts, self.places[np.searchsorted(self.known, own)][inverse], firsts[new], own[new]
+
+
+def _pack(numbers: np.ndarray, rest: bytes = b"") -> bytes:
+    """The numbers, below 2**32, and the bytes after them, compressed; bytes of equal weight stand together."""
+    data = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() + rest
+    return struct.pack(_HEAD, len(numbers), len(data)) + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
+    count, size = struct.unpack_from(_HEAD, packed)
+    data = pa.decompress(packed[struct.calcsize(_HEAD) :], decompressed_size=size, codec="zstd", asbytes=True)
+    numbers = np.ascontiguousarray(np.frombuffer(data, np.uint8, 4 * count).reshape(4, count).T)
+    return numbers.view("<u4").ravel().astype(np.int64), data[4 * count :]
+
+
+_PARTS = "stretch bigint, share int, value binary"
+
+
+def _parts(stretch: list | np.ndarray, share: list | np.ndarray, value: list[bytes]) -> pa.RecordBatch:
+    columns = [pa.array(stretch, pa.int64()), pa.array(share, pa.int32()), pa.array(value, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["stretch", "share", "value"])
+
+
+def _word_rows(shares: int):
+    """The distinct pre-tokens of each stretch, in a row for each share of the hashes."""
+
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        for number, held in _stretches(batches):
+            words, found, hashes = _Words(), [], []
+            for block in held:
+                starts, _, firsts, new = words.add(block)
+                ends = np.append(starts[1:], len(block.data))
+                data = block.data.tobytes()
+                found += [data[a:b] for a, b in zip(starts[firsts].tolist(), ends[firsts].tolist())]
+                hashes.append(new)
+            share = (np.concatenate(hashes) % np.uint64(shares)).astype(np.int64)
+            order = np.argsort(share, kind="stable")
+            used, begin = np.unique(share[order], return_index=True)
+            values = []
+            for own in np.split(order, begin[1:]) if len(order) else []:
+                chosen = [found[i] for i in own.tolist()]
+                values.append(_pack(np.array([len(w) for w in chosen]), b"".join(chosen)))
+            yield _parts(np.full(len(used), number), used, values)
+
+    return run
+
+
+def _text_rows(shares: int):
+    """What puts the words of each stretch in order, in one row."""
+
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        for number, held in _stretches(batches):
+            words, sizes, hashes, places, ids = _Words(), [], [], [], []
+            for block in held:
+                starts, own, _, new = words.add(block)
+                sizes.append(np.diff(np.searchsorted(starts, block.offsets)))
+                hashes.append(new)
+                places.append(own)
+                ids.append(block.rows.column("doc_id"))
+            ids = pa.chunked_array(ids)
+            sizes, hashes = np.concatenate(sizes), np.concatenate(hashes)
+            numbers = ([len(sizes), len(hashes)], sizes, hashes % np.uint64(shares), *places)
+            named = ids.is_valid().to_numpy().astype(np.uint8)
+            rest = ids.fill_null(0).to_numpy().astype("<i8").tobytes() + named.tobytes()
+            yield _parts([number], [-1], [_pack(np.concatenate([np.asarray(n, np.int64) for n in numbers]), rest)])
+
+    return run
 
 
 def _assemble(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ids of every text of one block, from its words' ids and the words' places in the texts."""
-    parts = list(parts)
-    table = pa.Table.from_batches(parts).combine_chunks()
-    place = table.column("place").to_numpy()
-    values = table.column("value").chunk(0)
-    text = int(np.argmin(place))
-    value = values[text].as_py()
-    texts = int(np.frombuffer(value, "<i8", 1)[0])
-    doc_ids, named, sizes = np.frombuffer(value, "<i8", 3 * texts, 8).reshape(3, texts)
-    places = _unpack(value[8 + 24 * texts :], int(sizes.sum()))
-    # Offsets and lengths of the words' ids in the column's buffer, in the order of their places.
-    bounds = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1].astype(np.int64)
-    order = np.argsort(place, kind="stable")[1:]
-    begin, count = bounds[:-1][order], np.diff(bounds)[order] // 4
-    if len(order) != (places.max() + 1 if len(places) else 0):
-        raise RuntimeError(f"block {key} got {len(order)} words back for {places.max() + 1}")
-    data = np.frombuffer(values.buffers()[2], np.uint8)
+    """The ids of every text of one stretch, from its words' ids and the words' places in the texts."""
+    values = {}
+    for batch in parts:
+        values |= zip(batch.column("share").to_pylist(), batch.column("value").to_pylist())
+    numbers, rest = _unpack(values.pop(-1))
+    texts, words = numbers[:2].tolist()
+    sizes, share, places = np.split(numbers[2:], [texts, texts + words])
+    doc_ids, unnamed = np.frombuffer(rest, "<i8", texts), np.frombuffer(rest, np.uint8, texts, 8 * texts) == 0
+    held = np.bincount(share)
+    if set(values) != set(np.flatnonzero(held).tolist()):
+        raise RuntimeError(f"stretch {key[0]} got words of {len(values)} shares back for {np.count_nonzero(held)}")
+    # Number of ids of each word, and where they begin among all, in the order of the words' places.
+    counts, data = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for number in sorted(values):
+        own, _ = _unpack(values[number])
+        counts.append(own[: held[number]])
+        data.append(own[held[number] :])
+    counts, data = np.concatenate(counts), np.concatenate(data)
+    order = np.argsort(share, kind="stable")
+    count, begin = np.empty(words, np.int64), np.empty(words, np.int64)
+    count[order], begin[order] = counts, np.cumsum(counts) - counts
     ends = np.concatenate(([0], np.cumsum(sizes)))
-    step = 1 << 18  # pre-tokens at a time, at text borders
+    step = 1 << 16  # pre-tokens at a time, at text borders
     first = 0
-    while first < len(doc_ids):
+    while first < texts:
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + step, "right")) - 1)
         own = places[ends[first] : ends[last]]
         per_word = count[own]
         total = np.concatenate(([0], np.cumsum(per_word)))
-        at = np.repeat(begin[own] - 4 * total[:-1], per_word) + 4 * np.arange(total[-1])
-        ids = sum(data[at + k].astype(np.uint32) << np.uint32(8 * k) for k in range(4)) if len(at) else np.zeros(0, np.uint32)
+        ids = data[np.repeat(begin[own] - total[:-1], per_word) + np.arange(total[-1])]
         offsets = (4 * total[ends[first : last + 1] - ends[first]]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(doc_ids[first:last], mask=named[first:last] == 0),
+                pa.array(doc_ids[first:last], mask=unnamed[first:last]),
                 pa.array(np.diff(offsets).astype(np.int64) // 4),
                 pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))]),
             ],
@@ -145,26 +195,30 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     )
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
+    shares = max(FEWEST_SHARES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
     def encode(batches) -> Iterator[pa.RecordBatch]:
         codec = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        word, ids = None, b""
+        share, known = None, {}
         for batch in batches:
             out = []
-            for value in batch.column("word").to_pylist():  # sorted, so equal words follow each other
-                if value != word:
-                    word = value
-                    ids = np.array(codec.encode_ordinary(value.decode()), "<u4").tobytes()
-                out.append(ids)
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), pa.array(out, pa.binary())], ["block", "place", "value"])
-
-    words = (
-        rows.mapInArrow(_word_rows, "block bigint, place int, word binary")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(encode, _PARTS)
-    )
-    texts = rows.mapInArrow(_text_rows, _PARTS)
-    return words.unionAll(texts).groupBy("block").applyInArrow(_assemble, "doc_id bigint, n_tokens bigint, ids binary")
+            for own, value in zip(batch.column("share").to_pylist(), batch.column("value").to_pylist()):
+                if own != share:  # sorted, so only the words of one share are held
+                    share, known = own, {}
+                sizes, data = _unpack(value)
+                ends = np.cumsum(sizes)
+                found = []
+                for a, b in zip((ends - sizes).tolist(), ends.tolist()):
+                    word = data[a:b]
+                    if word not in known:
+                        known[word] = codec.encode_ordinary(word.decode())
+                    found.append(known[word])
+                out.append(_pack(np.array([*map(len, found), *itertools.chain.from_iterable(found)])))
+            yield _parts(batch.column("stretch"), batch.column("share"), out)
+
+    words = rows.mapInArrow(_word_rows(shares), _PARTS).repartition("share").sortWithinPartitions("share").mapInArrow(encode, _PARTS)
+    texts = rows.mapInArrow(_text_rows(shares), _PARTS)
+    return words.unionAll(texts).groupBy("stretch").applyInArrow(_assemble, "doc_id bigint, n_tokens bigint, ids binary")
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

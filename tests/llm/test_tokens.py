@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -26,6 +27,20 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, docs, texts):
     assert got == sorted(expected)
 
 
+def test_words_travel_packed(spark):
+    """Texts of several blocks, made up of random syllables, need less room on the way than they have bytes."""
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(["ka", "lo", "mi ", "ten ", "sur", "ß", ", "], k=90_000)) for _ in range(12)]
+    batch = pa.RecordBatch.from_pydict({"part": pa.array([0] * 12, pa.int32()), "doc_id": range(12), "text": texts})
+    rows = [r for run in (wordwise_bpe._word_rows, wordwise_bpe._text_rows) for r in run(8)([batch])]
+    assert sum(r.num_rows for r in rows) == 9
+    assert sum(r.nbytes for r in rows) < 0.5 * sum(len(t.encode()) for t in texts)
+    ranks = {bytes([b]): b for b in range(256)} | {b"ka": 256, b"lo": 257}
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    found = wordwise_bpe.decode_ids(wordwise_bpe.encode_texts(frame, ranks), ranks).collect()
+    assert sorted((r.doc_id, bytes(r.decoded).decode()) for r in found) == list(enumerate(texts))
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 4095, 4096, 4097, 20000])
 @pytest.mark.parametrize("kind", ["uniform", "skewed", "constant", "large"])
 def test_coded_ids_round_trip(count, kind):
