@@ -28,6 +28,9 @@ from shopfloor.llm.textbytes import blocks, mix, shingle_sets
 # sets into two bands; narrower ones allow fewer differences.
 BAND_RATIO = 1.4
 
+# Neighbourhoods of at most so many nodes and differences are compared in one task each.
+FEW_NODES, FEW_DIFFERENCES = 512, 1 << 20
+
 
 @lru_cache(maxsize=None)
 def _bands(percent: int, reach: int) -> list[tuple[int, int, int, int]]:
@@ -150,12 +153,46 @@ def _differences(words: int):
     return run
 
 
+def _close_nodes(percent: int):
+    """Links that connect the nodes of one small neighbourhood as all links between them would."""
+
+    def run(table: pa.Table) -> pa.Table:
+        node, size = (table.column(name).to_numpy() for name in ("node", "size"))
+        diff = table.column("diff").combine_chunks()
+        counts = np.diff(diff.offsets.to_numpy())
+        _, item, times = np.unique(diff.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # What only one node differs in counts for no pair.
+        common = times[item] > 1
+        column, row = (np.cumsum(times > 1) - 1)[item[common]], np.repeat(np.arange(len(node)), counts)[common]
+        order = np.argsort(column)
+        column, row = column[order], row[order]
+        shared = np.zeros((len(node), len(node)), np.float32)
+        width = (1 << 21) // len(node)
+        for start in range(0, int((times > 1).sum()), width):
+            own = slice(*np.searchsorted(column, [start, start + width]))
+            held = np.zeros((len(node), min(width, column[-1] + 1 - start)), np.float32)
+            held[row[own], column[own] - start] = 1
+            shared += held @ held.T
+        slack = (100 + percent) * counts - (100 - percent) * size
+        linked = slack[:, None] + slack <= 2 * (100 + percent) * shared.astype(np.int64)
+        np.fill_diagonal(linked, True)
+        root, before = np.arange(len(node)), None
+        while not np.array_equal(root, before):
+            root, before = np.where(linked, root, len(node)).min(1), root
+        other = root != np.arange(len(node))
+        return pa.table({"a": node[other], "b": node[root[other]]})
+
+    return run
+
+
 def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space: Workspace) -> DataFrame:
     """``(a, b)``: links that connect all nodes of each hub's neighbourhood that any links would.
 
     ``pairs (hub, node)`` names the nodes around each hub.  Each is compared
     with its hub, which settles every neighbourhood of one node and all whose
-    nodes link with their hub.  In the others every node is kept as its
+    nodes link with their hub.  Two nodes differ in what only one of them
+    differs in from the hub, so of a small neighbourhood all pairs are compared
+    by these differences.  In large ones every node is kept as its
     difference from a centre, at first the hub, then corrected by what most of
     the neighbourhood differs in.  The distance of two nodes is at most the
     sum of their differences, so the node closest to the centre links with
@@ -181,6 +218,18 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space:
     with_hub = rows.where(similar).select(F.col("hub").alias("a"), F.col("node").alias("b"))
     unsettled = rows.where(~similar & F.col("diff").isNotNull()).select("hub").distinct()
     rows = rows.join(unsettled, "hub", "left_semi")
+    small = (F.count("*") <= FEW_NODES) & (F.sum(F.size("diff")) <= FEW_DIFFERENCES)
+    large = space.save(rows.groupBy("hub").agg(small.alias("small")).where("NOT small").select("hub"), "large-neighbourhoods")
+    close = (
+        rows.join(F.broadcast(large), "hub", "left_anti")
+        .select("hub", "node", "size", "diff")
+        .groupBy("hub")
+        .applyInArrow(_close_nodes(percent), "a bigint, b bigint")
+    )
+    with_hub = space.save(with_hub.union(close), "near-links")
+    if large.isEmpty():
+        return with_hub
+    rows = rows.join(F.broadcast(large), "hub", "left_semi")
     none = F.array().cast("array<int>").alias("diff")
     rows = rows.select("hub", "node", "size", "diff").union(
         rows.select("hub", F.col("hub").alias("node"), F.col("hub_size").alias("size"), none).distinct()

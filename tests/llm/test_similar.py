@@ -4,8 +4,11 @@ import itertools
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from shopfloor.llm import similar
 from shopfloor.llm.similar import drop_similar, similar_documents
 
 
@@ -65,3 +68,37 @@ def test_shortened_copies_and_popular_edits(spark):
         rows.append((i, " ".join(words)))
     found = similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), 4, 85).collect()
     assert {i: (n, c) for i, n, c in found} == all_pairs(rows, 4, 85)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_small_neighbourhoods_are_compared_whole(seed):
+    rng = np.random.default_rng(seed)
+    hub, nodes = set(range(60)), []
+    for centre in (set(range(40, 110)), set(range(200, 260)), set(range(60))):
+        nodes += [centre - set(rng.choice(60, 6).tolist()) | set(rng.choice(300, 4).tolist()) for _ in range(rng.integers(1, 9))]
+    rows = [{"node": i, "size": len(n), "diff": [x - 500 for x in n - hub] + list(hub - n)} for i, n in enumerate(nodes)]
+    schema = pa.schema([("node", pa.int64()), ("size", pa.int64()), ("diff", pa.list_(pa.int32()))])
+    found = similar._close_nodes(80)(pa.Table.from_pylist(rows, schema)).to_pylist()
+
+    def groups(links):
+        root = list(range(len(nodes)))
+        for a, b in links:
+            root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+        return root
+
+    pairs = itertools.combinations(range(len(nodes)), 2)
+    assert groups((r["a"], r["b"]) for r in found) == groups(
+        (a, b) for a, b in pairs if 100 * len(nodes[a] & nodes[b]) >= 80 * len(nodes[a] | nodes[b])
+    )
+    assert len(found) < len(nodes)
+
+
+def test_a_node_unlike_all_others_links_with_none():
+    alone = pa.table({"node": [1, 2], "size": [9, 9], "diff": pa.array([[1, 2, 3, 4, 5, 6], [6, 7, 8, 9, 10, 11]], pa.list_(pa.int32()))})
+    assert similar._close_nodes(80)(alone).num_rows == 0
+
+
+def test_small_and_large_neighbourhoods_connect_alike(docs, monkeypatch):
+    expected = sorted(map(tuple, similar_documents(docs).collect()))
+    monkeypatch.setattr(similar, "FEW_NODES", 2)
+    assert sorted(map(tuple, similar_documents(docs).collect())) == expected
