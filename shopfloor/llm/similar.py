@@ -216,20 +216,24 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int, space:
     rows = space.save(rows, "differences")
     similar = (100 + percent) * F.col("distance") <= (100 - percent) * (F.col("size") + F.col("hub_size"))
     with_hub = rows.where(similar).select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    unsettled = rows.where(~similar & F.col("diff").isNotNull()).select("hub").distinct()
-    rows = rows.join(unsettled, "hub", "left_semi")
     small = (F.count("*") <= FEW_NODES) & (F.sum(F.size("diff")) <= FEW_DIFFERENCES)
-    large = space.save(rows.groupBy("hub").agg(small.alias("small")).where("NOT small").select("hub"), "large-neighbourhoods")
+    unsettled = F.max(~similar & F.col("diff").isNotNull())
+    # A short list whose size is known is sent to the differences, so that these need not move to it.
+    hubs = space.save(
+        rows.groupBy("hub").agg(unsettled.alias("unsettled"), small.alias("small")).where("unsettled").select("hub", "small"),
+        "neighbourhoods",
+    )
     close = (
-        rows.join(F.broadcast(large), "hub", "left_anti")
+        rows.join(hubs.where("small").select("hub"), "hub", "left_semi")
         .select("hub", "node", "size", "diff")
         .groupBy("hub")
         .applyInArrow(_close_nodes(percent), "a bigint, b bigint")
     )
     with_hub = space.save(with_hub.union(close), "near-links")
+    large = hubs.where("NOT small").select("hub")
     if large.isEmpty():
         return with_hub
-    rows = rows.join(F.broadcast(large), "hub", "left_semi")
+    rows = rows.join(large, "hub", "left_semi")
     none = F.array().cast("array<int>").alias("diff")
     rows = rows.select("hub", "node", "size", "diff").union(
         rows.select("hub", F.col("hub").alias("node"), F.col("hub_size").alias("size"), none).distinct()
@@ -341,7 +345,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         .distinct()
     )
     pairs = space.save(pairs, "pairs")
-    involved = pairs.select(F.explode(F.array("hub", "node")).alias("doc_id")).distinct()
+    involved = space.save(pairs.select(F.explode(F.array("hub", "node")).alias("doc_id")).distinct(), "involved")
     texts = space.save(rows.join(involved, "doc_id", "left_semi"), "texts")
     roots = connected_components(_links(pairs, texts, words, percent, space), space)
     return profile.join(roots, "node", "left").select(
